@@ -144,10 +144,15 @@ def ga4_standard_events(
     days: int = 3,
     keys: Sequence[str] = EVENT_KEYS,
     shards: Column | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Events outside the order and custom patterns, pivoted and keyed."""
+    """Events outside the order and custom patterns, pivoted and keyed.
+
+    ``carry`` names extra input columns kept as grouping keys (a run date
+    when many run dates are computed at once).
+    """
     rows = events.where(_shards(as_of, days, shards) & is_standard_event("event_name"))
-    return with_event_id(_pivoted_events(rows, [], keys))
+    return with_event_id(_pivoted_events(rows, [F.col(c) for c in carry], keys))
 
 
 def ga4_order_events(
@@ -183,6 +188,7 @@ def ga4_items(
     days: int = 3,
     keys: Sequence[str] = ITEM_KEYS,
     shards: Column | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One row per event and distinct item of the window, for any event name.
 
@@ -198,6 +204,7 @@ def ga4_items(
         F.col("user_pseudo_id"),
         F.col("device.category").alias("page_device"),
         F.col("device.web_info.hostname").alias("page_hostname"),
+        *carry,
         *[param_max("event_params", k).alias(param_column(k)) for k in keys],
         F.explode("items").alias("item"),
     )
@@ -210,6 +217,7 @@ def ga4_items(
         "user_pseudo_id",
         "page_device",
         "page_hostname",
+        *carry,
     ]
     return per_event.groupBy(*group_cols).agg(
         *[F.max(param_column(k)).alias(param_column(k)) for k in keys]
