@@ -8,11 +8,11 @@ Incremental product load
     with the stored one and the load refuses any column change.
 
     A run journal beside the table makes a stopped load restartable: the
-    chosen batch start is recorded before any partition is replaced, and a
-    restart with the same run date reuses it instead of reading ``L`` again
-    (which a half-finished run may already have moved).  Rerunning the batch
-    replaces the same partitions with the same rows, so the restarted table
-    equals an uninterrupted run.
+    chosen batch start is recorded before any partition is replaced, and any
+    later run with the same run date reuses it instead of reading ``L``
+    again (which a half-finished run may already have moved).  Rerunning the
+    batch replaces the same partitions with the same rows, so a restarted or
+    repeated run leaves the table an uninterrupted run leaves.
 
 Shard ingest
     GA4 shards are stored in one table partitioned by ``table_suffix``; a
@@ -85,15 +85,13 @@ class ProductLoad:
 
 
 def plan_product_load(spark: SparkSession, target: str, as_of: date) -> ProductLoad:
-    """Chooses a full or incremental load, resuming a started but unfinished run."""
+    """Chooses a full or incremental load; a run date seen before reuses its plan."""
     journal = _read_journal(spark, target)
     if journal is not None:
         entries = journal.where(F.col("as_of") == F.lit(as_of)).collect()
-        started = [e for e in entries if e["state"] == "started"]
-        finished = any(e["state"] == "done" for e in entries)
-        if started and not finished:
-            last = max(started, key=lambda e: e["logged_at"])
-            return ProductLoad(as_of, last["mode"], last["batch_from"], True)
+        if entries:
+            first = min(entries, key=lambda e: e["logged_at"])
+            return ProductLoad(as_of, first["mode"], first["batch_from"], True)
     latest = max_partition(spark, target, "date")
     if latest is None:
         return ProductLoad(as_of, "full", None, False)
@@ -123,9 +121,9 @@ def load_products(
     stored = stored_schema(spark, target)
     if stored is not None:
         check_schema(batch, stored)
-    log_load(spark, target, as_of, load.mode, load.batch_from, "started")
+    if not load.resumed:
+        log_load(spark, target, as_of, load.mode, load.batch_from, "started")
     overwrite_partitions(batch, target, "date")
-    log_load(spark, target, as_of, load.mode, load.batch_from, "done")
     return load
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -79,14 +81,29 @@ def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
         return None
 
 
-def max_partition(spark: SparkSession, path: str, by: str = "date"):
-    """Latest stored value of the partition column; None if the table is absent or empty.
+def partition_values(spark: SparkSession, path: str, by: str) -> set[str]:
+    """Values of a partition column that hold at least one data file.
 
-    Only the partition column is read, and a single value reaches the driver.
+    Read from the file listing Spark already keeps for the table, so no
+    data file is opened; an absent table has none.
     """
-    if stored_schema(spark, path) is None:
-        return None
-    return spark.read.parquet(path).agg({by: "max"}).first()[0]
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return set()
+    prefix = f"{by}="
+    values = set()
+    for file in files:
+        for part in file.split("/"):
+            if part.startswith(prefix):
+                values.add(unquote(part[len(prefix) :]))
+    return values
+
+
+def max_partition(spark: SparkSession, path: str, by: str = "date") -> date | None:
+    """Latest stored day of a day-partitioned table; None if it is absent or empty."""
+    values = partition_values(spark, path, by)
+    return date.fromisoformat(max(values)) if values else None
 
 
 @dataclass(frozen=True)
