@@ -41,9 +41,13 @@ def param_max(params: ColumnOrName, key: str) -> Column:
     )
 
 
-def has_params(params: ColumnOrName = "event_params") -> Column:
-    """At least one parameter: the inner unnest drops empty and NULL arrays."""
-    return F.size(_col(params)) > 0
+def has_params(params: str = "event_params") -> Column:
+    """At least one parameter: the inner unnest drops empty and NULL arrays.
+
+    Measured on the array of keys, so a plan that needs no parameter value
+    reads only the key column of the nested array.
+    """
+    return F.size(F.col(f"{params}.key")) > 0
 
 
 def surrogate_key(*cols: ColumnOrName) -> Column:

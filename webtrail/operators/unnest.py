@@ -7,6 +7,8 @@ before an unnest so the generator copies as little as possible.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,27 +40,39 @@ def unnest_items(
 
 
 def unnest_hits(
-    sessions: DataFrame, keep: list[ColumnOrName] | None = None, with_index: bool = False
+    sessions: DataFrame,
+    keep: list[ColumnOrName],
+    fields: Mapping[str, str],
+    with_index: bool = False,
 ) -> DataFrame:
-    """One row per session and hit, the hit as a struct column ``hit``."""
-    cols = keep if keep is not None else [c for c in sessions.columns if c != "hits"]
+    """One row per session and hit, with the chosen hit fields as columns.
+
+    ``fields`` maps an output name to a path inside a hit
+    (``{"hostname": "page.hostname"}``).  The paths are zipped into one
+    array before the unnest, so the scan reads only those nested fields of
+    each hit instead of whole hits.  With ``with_index`` the 0-based hit
+    position is kept as ``hit_index``.
+    """
+    zipped = F.arrays_zip(*[F.col(f"hits.{path}").alias(name) for name, path in fields.items()])
     if with_index:
-        return sessions.select(*cols, F.posexplode("hits").alias("hit_index", "hit"))
-    return sessions.select(*cols, F.explode("hits").alias("hit"))
+        exploded = sessions.select(*keep, F.posexplode(zipped).alias("hit_index", "hit"))
+    else:
+        exploded = sessions.select(*keep, F.explode(zipped).alias("hit"))
+    return exploded.select(*[c for c in exploded.columns if c != "hit"], "hit.*")
 
 
 def unnest_hit_products(
-    sessions: DataFrame, keep: list[ColumnOrName] | None = None
+    sessions: DataFrame,
+    keep: list[ColumnOrName],
+    fields: Mapping[str, str],
 ) -> DataFrame:
     """Two-level unnest: one row per session, hit and product.
 
-    Columns are the kept session columns, the hit struct ``hit`` (without
-    its product array) and the product struct ``product``.
+    Columns are the kept session columns, the chosen hit fields and the
+    product struct ``product``; hits without products give no row.
     """
-    hits = unnest_hits(sessions, keep)
-    cols = [c for c in hits.columns if c != "hit"]
+    hits = unnest_hits(sessions, keep, {**fields, "product": "product"})
     return hits.select(
-        *cols,
-        F.col("hit").dropFields("product").alias("hit"),
-        F.explode("hit.product").alias("product"),
+        *[c for c in hits.columns if c != "product"],
+        F.explode("product").alias("product"),
     )

@@ -40,27 +40,34 @@ def ga3_hits(sessions: DataFrame) -> DataFrame:
         parse_ymd("date").alias("date"),
         session_key("visitId", "fullVisitorId").alias("session_id"),
     ]
-    hits = unnest_hits(sessions, keep, with_index=True)
+    fields = {
+        "hostname": "page.hostname",
+        "pagePath": "page.pagePath",
+        "eventAction": "eventInfo.eventAction",
+        "transactionId": "transaction.transactionId",
+        "products": "product",
+    }
+    hits = unnest_hits(sessions, keep, fields, with_index=True)
     return hits.select(
         "table_suffix",
         "date",
         "session_id",
         F.col("hit_index").cast("int").alias("hit_index"),
-        F.col("hit.page.hostname").alias("hostname"),
-        F.col("hit.page.pagePath").alias("pagePath"),
-        F.col("hit.eventInfo.eventAction").alias("eventAction"),
-        F.col("hit.transaction.transactionId").alias("transactionId"),
-        F.coalesce(F.size("hit.product"), F.lit(0)).cast("int").alias("product_count"),
+        "hostname",
+        "pagePath",
+        "eventAction",
+        "transactionId",
+        F.coalesce(F.size("products"), F.lit(0)).cast("int").alias("product_count"),
     )
 
 
 def ga3_page_paths(sessions: DataFrame) -> DataFrame:
     """Hits and distinct sessions per host and page, query strings removed."""
     keep = [session_key("visitId", "fullVisitorId").alias("session_id")]
-    hits = unnest_hits(sessions.select("visitId", "fullVisitorId", "hits"), keep)
+    hits = unnest_hits(sessions, keep, {"hostname": "page.hostname", "pagePath": "page.pagePath"})
     return hits.groupBy(
-        F.col("hit.page.hostname").alias("hostname"),
-        strip_query("hit.page.pagePath").alias("page"),
+        "hostname",
+        strip_query("pagePath").alias("page"),
     ).agg(
         F.count(F.lit(1)).alias("hits"),
         F.count_distinct("session_id").alias("sessions"),

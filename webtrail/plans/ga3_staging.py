@@ -88,11 +88,16 @@ def ga3_product_rows(sessions: DataFrame) -> DataFrame:
         F.col("fullVisitorId"),
         F.col("device.deviceCategory").alias("deviceCategory"),
     ]
-    rows = unnest_hit_products(sessions, keep)
+    hit_fields = {
+        "hostname": "page.hostname",
+        "pagePath": "page.pagePath",
+        "eventAction": "eventInfo.eventAction",
+    }
+    rows = unnest_hit_products(sessions, keep, hit_fields)
     return rows.select(
         parse_ymd("date").alias("date"),
-        F.col("hit.page.hostname").alias("hostname"),
-        strip_query("hit.page.pagePath").alias("page"),
+        F.col("hostname"),
+        strip_query("pagePath").alias("page"),
         F.col("deviceCategory").alias("device"),
         F.col("product.productSKU").alias("productSKU"),
         F.col("product.v2ProductName").alias("v2ProductName"),
@@ -102,7 +107,7 @@ def ga3_product_rows(sessions: DataFrame) -> DataFrame:
         F.col("product.productListPosition").alias("productListPosition"),
         F.col("product.isClick").alias("isclick"),
         session_key("visitId", "fullVisitorId").alias("session_id"),
-        F.col("hit.eventInfo.eventAction").alias("eventAction"),
+        F.col("eventAction"),
     )
 
 
@@ -132,8 +137,8 @@ def ga3_transaction_rows(sessions: DataFrame) -> DataFrame:
         F.col("trafficSource.campaign").alias("campaign"),
         F.col("device.deviceCategory").alias("deviceCategory"),
     ]
-    hits = unnest_hits(sessions, keep)
-    sold = hits.where(F.col("hit.transaction.transactionId").isNotNull())
+    hits = unnest_hits(sessions, keep, {"transaction": "transaction"})
+    sold = hits.where(F.col("transaction.transactionId").isNotNull())
     return sold.select(
         parse_ymd("date").alias("ga_date"),
         session_key("visitId", "fullVisitorId").alias("ga_session_id"),
@@ -141,10 +146,10 @@ def ga3_transaction_rows(sessions: DataFrame) -> DataFrame:
         F.col("channelGrouping").alias("ga_acquisition_channel"),
         F.col("campaign").alias("ga_campaign"),
         F.col("deviceCategory").alias("ga_device_category"),
-        F.col("hit.transaction.transactionId").alias("ga_transaction_id"),
-        micros_to_units("hit.transaction.transactionRevenue").alias("ga_transaction_order_value"),
-        micros_to_units("hit.transaction.transactionTax").alias("ga_transaction_tax"),
-        micros_to_units("hit.transaction.transactionShipping").alias("ga_transaction_shipping"),
+        F.col("transaction.transactionId").alias("ga_transaction_id"),
+        micros_to_units("transaction.transactionRevenue").alias("ga_transaction_order_value"),
+        micros_to_units("transaction.transactionTax").alias("ga_transaction_tax"),
+        micros_to_units("transaction.transactionShipping").alias("ga_transaction_shipping"),
     ).distinct()
 
 
