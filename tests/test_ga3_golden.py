@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fixtures import GOLDEN_AS_OF, _hit, ga3_golden, ga3_session
 from webtrail.plans.ga3_staging import ga3_list_interactions, ga3_products, ga3_transactions
-from webtrail.plans.loads import load_products, read_products
+from webtrail.plans.loads import load_products, products_daily_runs, read_products
 from webtrail.sources.tables import SchemaChangeError, read_table, write_table
 
 AS_OF = dt.date(*GOLDEN_AS_OF)
@@ -93,3 +93,30 @@ def test_schema_change_refuses_load(spark, sessions, scratch, change):
         {"added": "removed", "removed": "added", "retyped": "retyped"}[change]
     ]
     assert Counter(map(tuple, read_table(spark, target).collect())) == before
+
+
+def _dated(day, visit_id, shard):
+    """A one-product session whose ``date`` is ``day`` but which sits in shard ``shard``."""
+    return (day, visit_id, "010", "Direct", ("(not set)",), ("desktop",), [_hit(f"/s{visit_id}", "other", "P")], shard)
+
+
+def test_daily_runs_keep_every_shard_when_dates_leave_their_shard(spark, scratch):
+    # Made-up shards: 0111 holds a session dated two days ahead, 0113 one dated two days back.
+    shards = [
+        _dated("20240110", 1, "20240110"),
+        _dated("20240111", 2, "20240111"),
+        _dated("20240113", 3, "20240111"),
+        _dated("20240112", 4, "20240112"),
+        _dated("20240113", 5, "20240113"),
+        _dated("20240111", 6, "20240113"),
+        _dated("20240114", 7, "20240114"),
+    ]
+    sessions = spark.createDataFrame(shards, ga3_golden(spark).schema)
+    target = f"{scratch}/daily_products"
+    runs = products_daily_runs(spark, sessions, target, dt.date(2024, 1, 11), dt.date(2024, 1, 15))
+    assert [r.mode for r in runs] == ["full"] + ["incremental"] * 4
+    assert [r.batch_from for r in runs[1:]] == [dt.date(2024, 1, d) for d in (10, 11, 12, 13)]
+    rows = read_products(spark, target).collect()
+    assert sorted((r["page"], r["date"].day) for r in rows) == [
+        ("/s1", 10), ("/s2", 11), ("/s3", 13), ("/s4", 12), ("/s5", 13), ("/s6", 11), ("/s7", 14)
+    ]

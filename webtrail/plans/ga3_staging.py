@@ -45,6 +45,14 @@ PRODUCT_COLUMNS = [
     "eventAction",
 ]
 
+#: Hidden partition column of the stored product table: the day of the
+#: source shard.  A session's ``date`` can differ from its shard's day, so
+#: two shards can hold rows of one date; storing each shard's rows in its
+#: own ``date=.../shard_date=...`` folder lets a reload replace exactly the
+#: shards it re-read and keep other shards' rows of the same date.
+SHARD_COLUMN = "shard_date"
+PRODUCT_PARTITIONS = ["date", SHARD_COLUMN]
+
 TRANSACTION_COLUMNS = [
     "ga_date",
     "ga_session_id",
@@ -77,10 +85,11 @@ def product_window(as_of: date, days: int = 60, latest: date | None = None) -> C
     return cond & since_partition(latest, as_of)
 
 
-def ga3_product_rows(sessions: DataFrame) -> DataFrame:
+def ga3_product_rows(sessions: DataFrame, with_shard: bool = False) -> DataFrame:
     """One row per session, hit and product, with the product table's columns.
 
     Repeated sessions, hits and products stay; hits without products vanish.
+    With ``with_shard`` the source shard's day is added as ``shard_date``.
     """
     keep = [
         F.col("date"),
@@ -88,6 +97,8 @@ def ga3_product_rows(sessions: DataFrame) -> DataFrame:
         F.col("fullVisitorId"),
         F.col("device.deviceCategory").alias("deviceCategory"),
     ]
+    if with_shard:
+        keep.append(F.col("table_suffix"))
     hit_fields = {
         "hostname": "page.hostname",
         "pagePath": "page.pagePath",
@@ -108,6 +119,7 @@ def ga3_product_rows(sessions: DataFrame) -> DataFrame:
         F.col("product.isClick").alias("isclick"),
         session_key("visitId", "fullVisitorId").alias("session_id"),
         F.col("eventAction"),
+        *([parse_ymd("table_suffix").alias(SHARD_COLUMN)] if with_shard else []),
     )
 
 
@@ -117,10 +129,11 @@ def ga3_products(
     days: int = 60,
     latest: date | None = None,
     shards: Column | None = None,
+    with_shard: bool = False,
 ) -> DataFrame:
     """Product rows of the load window (or of ``shards`` when given)."""
     cond = shards if shards is not None else product_window(as_of or DEFAULT_AS_OF, days, latest)
-    return ga3_product_rows(sessions.where(cond))
+    return ga3_product_rows(sessions.where(cond), with_shard)
 
 
 def ga3_transaction_rows(sessions: DataFrame) -> DataFrame:
@@ -195,8 +208,8 @@ def ga3_products_full_load_job(
 ) -> DataFrame:
     """First load of the day-partitioned product table; returns the stored table."""
     path = f"{fresh_dir(spark, 'ga3_products')}/ga3_products"
-    products = ga3_products(ga3_daily(spark, export_dir), as_of)
-    write_table(products, path, ["date"])
+    products = ga3_products(ga3_daily(spark, export_dir), as_of, with_shard=True)
+    write_table(products, path, PRODUCT_PARTITIONS)
     return read_table(spark, path, products.schema, PRODUCT_COLUMNS)
 
 

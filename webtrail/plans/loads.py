@@ -1,11 +1,18 @@
 """Stored loads: the incremental product table and the shard-partitioned GA4 table.
 
 Incremental product load
-    The table is partitioned by ``date``.  A run reads the latest stored day
-    ``L`` (one value on the driver), rebuilds the shards from ``L`` to
-    ``T-1`` and replaces exactly those day partitions; older partitions are
-    never touched or expired.  Before writing, the batch schema is compared
-    with the stored one and the load refuses any column change.
+    The table is partitioned by ``date`` and, inside each day, by the day
+    of the source shard.  A run reads the latest loaded day ``L`` (the
+    newest shard folder in the file listing, which is the latest stored
+    date when sessions carry their shard's day), rebuilds the shards from
+    ``L`` to ``T-1`` and replaces
+    exactly the (day, shard) partitions of that batch; older partitions are
+    never touched or expired.  Because a session's date can differ from its
+    shard's, replacing whole days would drop rows that an earlier shard
+    stored under the same date; keying partitions by shard as well keeps
+    every source shard's rows exactly once.  Before writing, the batch
+    schema is compared with the stored one and the load refuses any column
+    change.
 
     A run journal beside the table makes a stopped load restartable: the
     chosen batch start is recorded before any partition is replaced, and any
@@ -25,53 +32,71 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from webtrail.functions.dates import is_intraday, last_n_days
-from webtrail.plans.ga3_staging import PRODUCT_COLUMNS, SQL_GA3_PLAIN, ga3_products, sql_products
+from webtrail.plans.ga3_staging import (
+    PRODUCT_COLUMNS,
+    PRODUCT_PARTITIONS,
+    SHARD_COLUMN,
+    SQL_GA3_PLAIN,
+    ga3_products,
+    sql_products,
+)
 from webtrail.session import DEFAULT_AS_OF, fresh_dir
 from webtrail.sources.exports import ga3_daily, ga4_all
 from webtrail.sources.schemas import GA4_EVENTS
 from webtrail.sources.tables import (
+    StoredTable,
     check_schema,
     max_partition,
     overwrite_partitions,
     read_table,
-    stored_schema,
+    stored_table,
 )
 
 JOURNAL_SCHEMA = T.StructType(
     [
-        T.StructField("as_of", T.DateType()),
         T.StructField("mode", T.StringType()),
         T.StructField("batch_from", T.DateType()),
         T.StructField("state", T.StringType()),
         T.StructField("logged_at", T.TimestampType()),
+        T.StructField("as_of", T.DateType()),
     ]
 )
 
 
 def journal_path(target: str) -> str:
-    """Run journal of a stored table: a folder beside it."""
+    """Run journal of a stored table: a folder beside it, one partition per run date."""
     return f"{target.rstrip('/')}_loads"
 
 
-def _read_journal(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(JOURNAL_SCHEMA).parquet(journal_path(target))
-    except AnalysisException:
-        return None
+def journal_entries(spark: SparkSession, target: str, as_of: date) -> list:
+    """Journal entries of one run date, oldest first.
+
+    The run dates present are taken from the journal's folder listing, so
+    the common case (a run date never seen) opens no file.
+    """
+    journal = stored_table(spark, journal_path(target), JOURNAL_SCHEMA)
+    if journal is None or as_of.isoformat() not in journal.partition_values("as_of"):
+        return []
+    entries = (
+        spark.read.schema(JOURNAL_SCHEMA)
+        .parquet(journal_path(target))
+        .where(F.col("as_of") == F.lit(as_of))
+        .collect()
+    )
+    return sorted(entries, key=lambda e: e["logged_at"])
 
 
 def log_load(spark: SparkSession, target: str, as_of: date, mode: str, batch_from: date | None, state: str) -> None:
     """Appends one entry to the run journal (a one-row Parquet file)."""
-    row = [(as_of, mode, batch_from, state)]
-    entry = spark.createDataFrame(row, "as_of date, mode string, batch_from date, state string")
-    entry = entry.withColumn("logged_at", F.current_timestamp())
-    entry.coalesce(1).write.mode("append").parquet(journal_path(target))
+    row = [(mode, batch_from, state, as_of)]
+    entry = spark.createDataFrame(row, "mode string, batch_from date, state string, as_of date")
+    entry = entry.select("mode", "batch_from", "state", F.current_timestamp().alias("logged_at"), "as_of")
+    entry.coalesce(1).write.mode("append").partitionBy("as_of").parquet(journal_path(target))
 
 
 @dataclass(frozen=True)
@@ -84,23 +109,46 @@ class ProductLoad:
     resumed: bool
 
 
-def plan_product_load(spark: SparkSession, target: str, as_of: date) -> ProductLoad:
-    """Chooses a full or incremental load; a run date seen before reuses its plan."""
-    journal = _read_journal(spark, target)
-    if journal is not None:
-        entries = journal.where(F.col("as_of") == F.lit(as_of)).collect()
-        if entries:
-            first = min(entries, key=lambda e: e["logged_at"])
-            return ProductLoad(as_of, first["mode"], first["batch_from"], True)
-    latest = max_partition(spark, target, "date")
+def latest_loaded_day(stored: StoredTable | None) -> date | None:
+    """The newest source shard held by the table: where the next batch starts.
+
+    Equal to the latest stored ``date`` when sessions carry their shard's
+    day.  A session dated after its shard would otherwise move the start
+    past shards never loaded; a table stored without shard folders falls
+    back to its latest ``date``.
+    """
+    if stored is None:
+        return None
+    return stored.max_partition(SHARD_COLUMN) or stored.max_partition("date")
+
+
+def plan_product_load(
+    spark: SparkSession, target: str, as_of: date, stored: StoredTable | None = None
+) -> ProductLoad:
+    """Chooses a full or incremental load; a run date seen before reuses its plan.
+
+    ``stored`` is the table's state when the caller has already read it.
+    """
+    entries = journal_entries(spark, target, as_of)
+    if entries:
+        first = entries[0]
+        return ProductLoad(as_of, first["mode"], first["batch_from"], True)
+    if stored is None:
+        stored = stored_table(spark, target)
+    latest = latest_loaded_day(stored)
     if latest is None:
         return ProductLoad(as_of, "full", None, False)
     return ProductLoad(as_of, "incremental", latest, False)
 
 
 def product_batch(sessions: DataFrame, load: ProductLoad, days: int = 60) -> DataFrame:
-    """The rows a planned load writes."""
-    return ga3_products(sessions, load.as_of, days, latest=load.batch_from)
+    """The rows a planned load writes, with their source shard's day."""
+    return ga3_products(sessions, load.as_of, days, latest=load.batch_from, with_shard=True)
+
+
+def replace_product_partitions(batch: DataFrame, target: str) -> None:
+    """Replaces the stored rows of exactly the (date, source shard) pairs in ``batch``."""
+    overwrite_partitions(batch, target, PRODUCT_PARTITIONS)
 
 
 def load_products(
@@ -114,16 +162,17 @@ def load_products(
 
     An absent or empty target gets a full load of ``[T-59, T-1]``.  Otherwise
     the batch starts at the latest stored day; a schema change raises
-    ``SchemaChangeError`` before anything is written.
+    ``SchemaChangeError`` before anything is written.  The stored table is
+    listed once per run, for both its latest day and its schema.
     """
-    load = plan_product_load(spark, target, as_of)
+    stored = stored_table(spark, target)
+    load = plan_product_load(spark, target, as_of, stored)
     batch = product_batch(sessions, load, days)
-    stored = stored_schema(spark, target)
     if stored is not None:
-        check_schema(batch, stored)
+        check_schema(batch, stored.schema)
     if not load.resumed:
         log_load(spark, target, as_of, load.mode, load.batch_from, "started")
-    overwrite_partitions(batch, target, "date")
+    replace_product_partitions(batch, target)
     return load
 
 
