@@ -8,6 +8,7 @@ from webtrail.plans import (
     ga3_staging as g3,
     ga4_analysis as g4a,
     ga4_staging as g4,
+    journeys,
     loads,
     quality,
     reports,
@@ -53,6 +54,8 @@ CASES = {
     "ga4_top_users": (g4a.ga4_top_users_job, g4a.GA4_TOP_USERS_SQL),
     "ga4_item_catalog_latest": (g4a.ga4_item_catalog_latest_job, g4a.GA4_ITEM_CATALOG_LATEST_SQL),
     "ga4_late_events": (g4a.ga4_late_events_job, g4a.GA4_LATE_EVENTS_SQL),
+    "ga4_session_landing_pages": (journeys.ga4_session_landing_pages_job, journeys.GA4_SESSION_LANDING_PAGES_SQL),
+    "ga4_item_funnel": (journeys.ga4_item_funnel_job, journeys.GA4_ITEM_FUNNEL_SQL),
     "ga3_hits": (g3a.ga3_hits_job, g3a.GA3_HITS_SQL),
     "ga3_page_paths": (g3a.ga3_page_paths_job, g3a.GA3_PAGE_PATHS_SQL),
     "ga3_top_pages": (g3a.ga3_top_pages_job, g3a.GA3_TOP_PAGES_SQL),
@@ -72,6 +75,7 @@ CASES = {
     "ga4_duplicate_events": (quality.ga4_duplicate_events_job, quality.GA4_DUPLICATE_EVENTS_SQL),
     "ga4_intraday_overlap": (quality.ga4_intraday_overlap_job, quality.GA4_INTRADAY_OVERLAP_SQL),
     "ga4_events_current": (quality.ga4_events_current_job, quality.GA4_EVENTS_CURRENT_SQL),
+    "ga3_ga4_overlap_days": (quality.ga3_ga4_overlap_days_job, quality.GA3_GA4_OVERLAP_DAYS_SQL),
     "ga4_stream_event_counts": (live.ga4_stream_event_counts_job, live.GA4_STREAM_EVENT_COUNTS_SQL),
     "ga4_stream_active_users": (live.ga4_stream_active_users_job, live.GA4_STREAM_ACTIVE_USERS_SQL),
     "ga4_stream_reco_clicks": (live.ga4_stream_reco_clicks_job, live.GA4_STREAM_RECO_CLICKS_SQL),
