@@ -5,11 +5,18 @@ from collections import Counter
 
 import pytest
 
-from fixtures import GOLDEN_AS_OF, ga4_golden
+from fixtures import GOLDEN_AS_OF, ga4_event, ga4_golden
+from webtrail.functions.dates import is_plain_shard
 from webtrail.operators.aggregate import pivot_params
 from webtrail.operators.unnest import unnest_params
 from webtrail.plans import ga4_staging as g
-from webtrail.plans.reports import ga4_daily_sessions, ga4_list_engagement, reco_clicks_daily
+from webtrail.plans.reports import (
+    ga4_daily_sessions,
+    ga4_list_engagement,
+    reco_clicks_daily,
+    reco_clicks_weekly,
+)
+from webtrail.sources.schemas import GA4_EVENTS
 from webtrail.functions.values import param_value_string
 
 AS_OF = dt.date(*GOLDEN_AS_OF)
@@ -115,3 +122,24 @@ def test_inline_pivot_equals_unnest_then_pivot(events):
     textbook = pivot_params(long, g.EVENT_KEYS)
     inline = g.ga4_params_pivot_keys(events, g.EVENT_KEYS, AS_OF)
     assert Counter(map(tuple, textbook.collect())) == Counter(map(tuple, inline.collect()))
+
+
+def test_weekly_report_counts_a_session_once_per_week(spark):
+    # Made-up events: 2024-01-29 is a Monday.
+    rows = [
+        ga4_event("20240128", 0, "u1", "session_start", "200"),
+        ga4_event("20240128", 1, "u1", "view_item_list", "200", "A:r"),
+        ga4_event("20240129", 0, "u1", "session_start", "201"),
+        ga4_event("20240129", 1, "u1", "select_item", "201", "A:r"),
+        ga4_event("20240131", 1, "u1", "select_item", "201", "A:r"),
+        ga4_event("20240205", 0, "u1", "session_start", "202"),
+    ]
+    events = spark.createDataFrame(rows, GA4_EVENTS)
+    sessions = ga4_daily_sessions(g.ga4_standard_events(events, shards=is_plain_shard()))
+    engagement = ga4_list_engagement(g.ga4_items(events, shards=is_plain_shard()))
+    got = sorted(tuple(r) for r in reco_clicks_weekly(sessions, engagement).collect())
+    assert got == [
+        (dt.date(2024, 1, 22), 1, 1, 0, 0),
+        (dt.date(2024, 1, 29), 1, 0, 2, 1),
+        (dt.date(2024, 2, 5), 1, None, None, None),
+    ]

@@ -30,6 +30,7 @@ CASES = {
     "ga4_list_engagement": (reports.ga4_list_engagement_job, reports.GA4_LIST_ENGAGEMENT_SQL),
     "reco_clicks_daily": (reports.reco_clicks_daily_job, reports.RECO_CLICKS_DAILY_SQL),
     "reco_clicks_by_device": (reports.reco_clicks_by_device_job, reports.RECO_CLICKS_BY_DEVICE_SQL),
+    "reco_clicks_weekly": (reports.reco_clicks_weekly_job, reports.RECO_CLICKS_WEEKLY_SQL),
     "ga3_products_full_load": (g3.ga3_products_full_load_job, g3.GA3_PRODUCTS_FULL_LOAD_SQL),
     "ga3_list_interactions": (g3.ga3_list_interactions_job, g3.GA3_LIST_INTERACTIONS_SQL),
     "ga3_transactions": (g3.ga3_transactions_job, g3.GA3_TRANSACTIONS_SQL),
