@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from webtrail.plans import ga3_analysis, ga3_staging, ga4_analysis, ga4_staging, reports
+from webtrail.plans import ga3_analysis, ga3_staging, ga4_analysis, ga4_staging, journeys, quality, reports
 from webtrail.sources.exports import ga3_daily, ga4_all, ga4_daily
 
 AS_OF = dt.date(2024, 4, 1)
@@ -72,3 +72,30 @@ def test_no_python_evaluation(events, sessions):
     for df in plans:
         text = plan(df)
         assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_item_funnel_filters_steps_in_the_scan_and_reads_only_item_ids(events):
+    text = plan(journeys.ga4_item_funnel(events))
+    assert "PushedFilters: [In(event_name," in text
+    schema = text.split("ReadSchema:")[1].split("\n")[0]
+    assert "items:array<struct<item_id:string>>" in schema and "event_params" not in schema
+
+
+def test_landing_pages_reduce_sessions_before_each_shuffle(events):
+    text = plan(journeys.ga4_session_landing_pages(events))
+    tree = [line.strip(" +-") for line in text.split("\n\n")[0].split("\n")]
+    steps = [line.split(" (")[0] for line in tree if "Exchange" in line or "Aggregate" in line]
+    # Read top-down: each exchange sits between a final and a partial aggregate.
+    assert steps.count("Exchange") == 2
+    for i, step in enumerate(steps):
+        if step == "Exchange":
+            assert steps[i - 1].endswith("Aggregate") and steps[i + 1].endswith("Aggregate")
+    schema = text.split("ReadSchema:")[1].split("\n")[0]
+    assert "items" not in schema and "device" not in schema
+
+
+def test_export_overlap_joins_one_row_per_day(spark, data_root, events):
+    joined = quality.export_overlap_days(ga3_daily(spark, f"{data_root}/sf0.001"), events)
+    text = plan(joined)
+    scans = [line for line in text.split("\n") if line.startswith("ReadSchema:")]
+    assert not any("hits" in s or "product" in s for s in scans)

@@ -7,8 +7,10 @@ Landing pages
     session measure is a combinable aggregate (a struct minimum, conditional
     counts, a sum), so Spark reduces each session inside the map tasks
     before the shuffle, and a crawler session holding a large share of the
-    events crosses the network as one partial row per task.  A second
-    grouping rolls sessions up to (day, landing page).
+    events crosses the network as one partial row per task.  The struct
+    minimum has a variable-width buffer, so Spark aggregates by sorting
+    instead of hashing; the partial step and spilling work the same.  A
+    second grouping rolls sessions up to (day, landing page).
 
 Item funnel
     Item rows of the five shopping steps are counted per item id.  The step
