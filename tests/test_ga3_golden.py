@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixtures import GOLDEN_AS_OF, _hit, ga3_golden, ga3_session
+from webtrail.plans.ga3_analysis import ga3_product_funnel
 from webtrail.plans.ga3_staging import ga3_list_interactions, ga3_products, ga3_transactions
 from webtrail.plans.loads import load_products, products_daily_runs, read_products
+from webtrail.sources.schemas import GA3_SESSIONS
 from webtrail.sources.tables import SchemaChangeError, read_table, write_table
 
 AS_OF = dt.date(*GOLDEN_AS_OF)
@@ -120,3 +122,27 @@ def test_daily_runs_keep_every_shard_when_dates_leave_their_shard(spark, scratch
     assert sorted((r["page"], r["date"].day) for r in rows) == [
         ("/s1", 10), ("/s2", 11), ("/s3", 13), ("/s4", 12), ("/s5", 13), ("/s6", 11), ("/s7", 14)
     ]
+
+
+def test_product_funnel(spark):
+    # Made-up hits: impressions of A and B, a click, a detail view, a cart addition and a purchase of A.
+    sessions = spark.createDataFrame(
+        [
+            ga3_session("20240110", 1, "v1", [
+                _hit("/l", "eec.productImpression", "A B A"),
+                _hit("/l", "eec.productClick", "A"),
+                _hit("/p", "eec.productDetail", "A"),
+                _hit("/p", "eec.addToCart", "A"),
+                _hit("/p", "EEC.productClick", "A"),
+            ]),
+            ga3_session("20240110", 2, "v2", [_hit("/p", "eec.productDetail", "A B")]),
+            ga3_session("20240111", 1, "v1", [_hit("/done", None, "A", "T9 1000000 0 0")]),
+            ga3_session("intraday_20240112", 3, "v3", [_hit("/done", None, "B", "T8 1000000 0 0")]),
+        ],
+        GA3_SESSIONS,
+    )
+    got = {r["productSKU"]: tuple(r)[1:] for r in ga3_product_funnel(sessions).collect()}
+    assert got == {
+        "A": (2, 1, 2, 1, 1, 0.5),
+        "B": (1, 0, 1, 0, 0, 0.0),
+    }

@@ -99,3 +99,9 @@ def test_export_overlap_joins_one_row_per_day(spark, data_root, events):
     text = plan(joined)
     scans = [line for line in text.split("\n") if line.startswith("ReadSchema:")]
     assert not any("hits" in s or "product" in s for s in scans)
+
+
+def test_product_funnel_reads_only_actions_transaction_ids_and_products(sessions):
+    schema = plan(ga3_analysis.ga3_product_funnel(sessions)).split("ReadSchema:")[1].split("\n")[0]
+    assert "eventAction" in schema and "transactionId" in schema and "productSKU" in schema
+    assert "pagePath" not in schema and "transactionRevenue" not in schema and "channelGrouping" not in schema

@@ -69,6 +69,7 @@ CASES = {
     "ga3_transaction_conflicts": (g3a.ga3_transaction_conflicts_job, g3a.GA3_TRANSACTION_CONFLICTS_SQL),
     "ga3_list_position_ctr": (g3a.ga3_list_position_ctr_job, g3a.GA3_LIST_POSITION_CTR_SQL),
     "ga3_product_ctr": (g3a.ga3_product_ctr_job, g3a.GA3_PRODUCT_CTR_SQL),
+    "ga3_product_funnel": (g3a.ga3_product_funnel_job, g3a.GA3_PRODUCT_FUNNEL_SQL),
     "ga4_export_validation": (quality.ga4_export_validation_job, quality.GA4_EXPORT_VALIDATION_SQL),
     "ga3_export_validation": (quality.ga3_export_validation_job, quality.GA3_EXPORT_VALIDATION_SQL),
     "ga4_shard_inventory": (quality.ga4_shard_inventory_job, quality.GA4_SHARD_INVENTORY_SQL),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from webtrail.functions.dates import is_plain_shard, parse_ymd
 from webtrail.functions.values import session_key, strip_query
 from webtrail.operators.aggregate import top_n_per_group
-from webtrail.operators.unnest import unnest_hits
+from webtrail.operators.unnest import unnest_hit_products, unnest_hits
 from webtrail.plans.ga3_staging import (
     PRODUCT_CLICK,
     PRODUCT_IMPRESSION,
@@ -172,6 +172,33 @@ def ga3_product_ctr(sessions: DataFrame) -> DataFrame:
     )
 
 
+#: Event actions of the GA3 product funnel steps before the purchase.
+PRODUCT_DETAIL = "eec.productDetail"
+PRODUCT_ADD_TO_CART = "eec.addToCart"
+
+
+def ga3_product_funnel(sessions: DataFrame) -> DataFrame:
+    """Per product SKU over all daily shards: product rows at each shopping step.
+
+    Impressions, list clicks, detail views and cart additions are the
+    product rows of hits with those exact event actions; purchases are the
+    product rows of hits that carry a transaction id.  Only the event
+    action, the transaction id and the products are read from each hit,
+    and every count is combined inside the map tasks before the shuffle.
+    """
+    hit_fields = {"eventAction": "eventInfo.eventAction", "transactionId": "transaction.transactionId"}
+    rows = unnest_hit_products(sessions.where(is_plain_shard()), [], hit_fields)
+    action = F.col("eventAction")
+    counts = rows.groupBy(F.col("product.productSKU").alias("productSKU")).agg(
+        F.count_if(action == PRODUCT_IMPRESSION).alias("impressions"),
+        F.count_if(action == PRODUCT_CLICK).alias("clicks"),
+        F.count_if(action == PRODUCT_DETAIL).alias("detail_views"),
+        F.count_if(action == PRODUCT_ADD_TO_CART).alias("add_to_carts"),
+        F.count_if(F.col("transactionId").isNotNull()).alias("purchases"),
+    )
+    return counts.withColumn("detail_to_purchase", _ratio("purchases", "detail_views"))
+
+
 # Jobs
 
 
@@ -215,6 +242,11 @@ def ga3_list_position_ctr_job(spark: SparkSession, export_dir: str) -> DataFrame
     return ga3_list_position_ctr(ga3_daily(spark, export_dir))
 
 
+def ga3_product_funnel_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The shopping funnel of every product SKU over the whole GA3 history."""
+    return ga3_product_funnel(ga3_daily(spark, export_dir))
+
+
 def ga3_product_ctr_job(spark: SparkSession, export_dir: str) -> DataFrame:
     """Impressions and clicks per product SKU."""
     return ga3_product_ctr(ga3_daily(spark, export_dir))
@@ -291,3 +323,19 @@ GA3_PRODUCT_CTR_SQL = (
     "CAST(count(DISTINCT session_id) FILTER (WHERE eventAction = 'eec.productClick') AS BIGINT) "
     f"AS sessions_clicked FROM ({SQL_ALL_PRODUCTS}) GROUP BY 1"
 )
+
+GA3_PRODUCT_FUNNEL_SQL = (
+    "SELECT productSKU, "
+    "CAST(count(*) FILTER (WHERE eventAction = 'eec.productImpression') AS BIGINT) AS impressions, "
+    "CAST(count(*) FILTER (WHERE eventAction = 'eec.productClick') AS BIGINT) AS clicks, "
+    "CAST(count(*) FILTER (WHERE eventAction = 'eec.productDetail') AS BIGINT) AS detail_views, "
+    "CAST(count(*) FILTER (WHERE eventAction = 'eec.addToCart') AS BIGINT) AS add_to_carts, "
+    "CAST(count(*) FILTER (WHERE transactionId IS NOT NULL) AS BIGINT) AS purchases, "
+    "CASE WHEN count(*) FILTER (WHERE eventAction = 'eec.productDetail') > 0 THEN "
+    "count(*) FILTER (WHERE transactionId IS NOT NULL) / "
+    "count(*) FILTER (WHERE eventAction = 'eec.productDetail') END AS detail_to_purchase FROM ("
+    "SELECT p.productSKU AS productSKU, h.eventInfo.eventAction AS eventAction, "
+    "h.transaction.transactionId AS transactionId "
+    f"FROM ga3_sessions s, unnest(s.hits) AS u(h), unnest(h.product) AS w(p) WHERE {SQL_GA3_PLAIN}"
+    ") GROUP BY productSKU"
+)
