@@ -5,14 +5,13 @@ Incremental product load
     of the source shard.  A run reads the latest loaded day ``L`` (the
     newest shard folder in the file listing, which is the latest stored
     date when sessions carry their shard's day), rebuilds the shards from
-    ``L`` to ``T-1`` and replaces
-    exactly the (day, shard) partitions of that batch; older partitions are
-    never touched or expired.  Because a session's date can differ from its
-    shard's, replacing whole days would drop rows that an earlier shard
-    stored under the same date; keying partitions by shard as well keeps
-    every source shard's rows exactly once.  Before writing, the batch
-    schema is compared with the stored one and the load refuses any column
-    change.
+    ``L`` to ``T-1`` and replaces exactly the (day, shard) partitions of
+    that batch; older partitions are never touched or expired.  Because a
+    session's date can differ from its shard's, replacing whole days would
+    drop rows that an earlier shard stored under the same date; keying
+    partitions by shard as well keeps every source shard's rows exactly
+    once.  Before writing, the batch schema is compared with the stored
+    one and the load refuses any column change.
 
     A run journal beside the table makes a stopped load restartable: the
     chosen batch start is recorded before any partition is replaced, and any
