@@ -5,8 +5,10 @@ import shutil
 
 import pytest
 
+from fixtures import ga4_event
 from oracle import assert_same_rows
 from webtrail.sources.exports import GA4_INTRADAY, table_path
+from webtrail.sources.schemas import GA4_EVENTS
 from webtrail.streaming import live
 from webtrail.streaming.sinks import UpsertLog, start_append_stream, start_upsert_stream
 
@@ -93,3 +95,26 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     log.write_batch(later, 1)
     rows = log.read_current(spark, live.EVENT_COUNT_KEYS, schema).collect()
     assert [r["events"] for r in rows] == [3]
+
+
+def test_late_bound_drops_only_rows_after_their_window_closed(spark, scratch):
+    # Made-up events; seconds count from 10:00 UTC on 2024-01-10.
+    first = [ga4_event("intraday_20240110", 7200, "u1", "page_view", "1")]
+    second = [
+        ga4_event("intraday_20240110", 14400, "u1", "page_view", "1"),
+        ga4_event("intraday_20240110", 3600, "u2", "page_view", "2"),
+    ]
+    results = {}
+    for bound in (None, "30 minutes"):
+        root = f"{scratch}/{bound or 'unbounded'}"
+        log = UpsertLog(f"{root}/counts")
+        for n, rows in enumerate((first, second)):
+            spark.createDataFrame(rows, GA4_EVENTS).coalesce(1).write.parquet(f"{root}/arriving/part{n}")
+            source = live.stream_ga4_events(spark, f"{root}/arriving/*")
+            stream = live.event_counts_stream(source, late_after=bound)
+            start_upsert_stream(stream, log, f"{root}/checkpoint").awaitTermination()
+        results[bound] = sorted(
+            (r["window_start"].hour, r["events"]) for r in live.read_event_counts(spark, log).collect()
+        )
+    assert results[None] == [(11, 1), (12, 1), (14, 1)]
+    assert results["30 minutes"] == [(12, 1), (14, 1)]

@@ -6,11 +6,13 @@ the report's current result from the sink.  Runs use the ``availableNow``
 trigger: everything that has arrived is processed in bounded micro-batches,
 then the query stops; the next run resumes from the checkpoint.
 
-No watermark is set, because these reports must not drop late rows: the
-intraday export re-delivers whole days.  Aggregation state is therefore kept
-for every group (windows x names, hours x users, distinct list rows,
-distinct transactions); a deployment that may drop rows later than a bound
-adds ``withWatermark`` to the event time to expire it.
+By default no watermark is set, because these reports must not drop late
+rows: the intraday export re-delivers whole days.  Aggregation state is
+therefore kept for every group (windows x names, hours x users, distinct
+list rows, distinct transactions).  A deployment that may drop rows later
+than a bound passes ``late_after`` (for example ``"2 hours"``) to the
+windowed streams: Spark then expires the state of windows older than the
+watermark and drops rows that arrive after their window closed.
 """
 
 from __future__ import annotations
@@ -82,10 +84,16 @@ EVENT_COUNT_SCHEMA = T.StructType(
 )
 
 
-def event_counts_stream(events: DataFrame, minutes: int = 5) -> DataFrame:
+def with_event_time(events: DataFrame, late_after: str | None = None) -> DataFrame:
+    """Adds ``event_time``; with ``late_after`` it also becomes the watermark column."""
+    timed = events.withColumn("event_time", event_time())
+    return timed.withWatermark("event_time", late_after) if late_after else timed
+
+
+def event_counts_stream(events: DataFrame, minutes: int = 5, late_after: str | None = None) -> DataFrame:
     """Running event counts per tumbling window and event name."""
-    w = F.window(event_time(), f"{minutes} minutes")
-    return events.groupBy(w.alias("w"), "event_name").agg(F.count(F.lit(1)).alias("events")).select(
+    w = F.window("event_time", f"{minutes} minutes")
+    return with_event_time(events, late_after).groupBy(w.alias("w"), "event_name").agg(F.count(F.lit(1)).alias("events")).select(
         F.col("w.start").alias("window_start"),
         "event_name",
         F.col("w.end").alias("window_end"),
@@ -111,10 +119,10 @@ HOUR_USER_SCHEMA = T.StructType(
 )
 
 
-def hourly_user_stream(events: DataFrame) -> DataFrame:
+def hourly_user_stream(events: DataFrame, late_after: str | None = None) -> DataFrame:
     """Running events per hour and user; the distinct users are the keys themselves."""
-    w = F.window(event_time(), "1 hour")
-    return events.groupBy(w.alias("w"), "user_pseudo_id").agg(F.count(F.lit(1)).alias("events")).select(
+    w = F.window("event_time", "1 hour")
+    return with_event_time(events, late_after).groupBy(w.alias("w"), "user_pseudo_id").agg(F.count(F.lit(1)).alias("events")).select(
         F.col("w.start").alias("window_start"), "user_pseudo_id", "events"
     )
 
