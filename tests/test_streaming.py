@@ -4,6 +4,7 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from fixtures import ga4_event
 from oracle import assert_same_rows
@@ -118,3 +119,37 @@ def test_late_bound_drops_only_rows_after_their_window_closed(spark, scratch):
         )
     assert results[None] == [(11, 1), (12, 1), (14, 1)]
     assert results["30 minutes"] == [(12, 1), (14, 1)]
+
+
+def test_compacted_log_reads_the_same(spark, scratch):
+    import datetime as dt
+
+    schema = live.EVENT_COUNT_SCHEMA
+    keys = live.EVENT_COUNT_KEYS
+    t = dt.datetime(2024, 4, 1, 10, 0)
+    u = dt.datetime(2024, 4, 1, 10, 5)
+
+    def batch(*rows):
+        return spark.createDataFrame([(w, name, w, n) for w, name, n in rows], schema)
+
+    def current(log):
+        return sorted(tuple(r) for r in log.read_current(spark, keys, schema).collect())
+
+    log = UpsertLog(f"{scratch}/log")
+    assert log.compact(spark, keys, schema) is None
+    log.write_batch(batch((t, "a", 1), (t, "b", 2)), 0)
+    log.write_batch(batch((t, "a", 4)), 1)
+    before = current(log)
+    assert log.compact(spark, keys, schema) == 1
+    assert log.latest_snapshot(spark) == 1
+    assert current(log) == before
+    # Later batches override the snapshot; a replayed batch rewrites its own folder.
+    log.write_batch(batch((t, "b", 7), (u, "a", 1)), 2)
+    log.write_batch(batch((t, "b", 7), (u, "a", 1)), 2)
+    expected = [(t, "a", t, 4), (t, "b", t, 7), (u, "a", u, 1)]
+    assert current(log) == expected
+    # A snapshot written without its mark (a stopped compaction) is ignored.
+    batch((t, "a", 99)).withColumn("batch_id", F.lit(9).cast("long")).write.parquet(f"{log.snapshots}/upto=9")
+    assert current(log) == expected
+    assert log.compact(spark, keys, schema) == 2
+    assert current(log) == expected
