@@ -146,3 +146,30 @@ def test_product_funnel(spark):
         "A": (2, 1, 2, 1, 1, 0.5),
         "B": (1, 0, 1, 0, 0, 0.0),
     }
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_daily_runs_hold_every_shard_once_on_generated_shards(spark, scratch, seed):
+    import random
+
+    rng = random.Random(seed)
+    first_run = dt.date(2024, 1, 12)
+    shards = [first_run - dt.timedelta(days=d) for d in range(1, 5)]
+    shards += [first_run + dt.timedelta(days=d) for d in range(0, 5) if rng.random() < 0.8]
+    rows, visit = [], 0
+    for shard in shards:
+        for _ in range(rng.randint(1, 3)):
+            visit += 1
+            day = shard + dt.timedelta(days=rng.choice([-3, -1, 0, 0, 0, 1, 2]))
+            rows.append(_dated(day.strftime("%Y%m%d"), visit, shard.strftime("%Y%m%d")))
+    sessions = spark.createDataFrame(rows, ga3_golden(spark).schema)
+    last_run = first_run + dt.timedelta(days=5)
+    target = f"{scratch}/generated_{seed}"
+    products_daily_runs(spark, sessions, target, first_run, last_run)
+    got = Counter((r["page"], r["date"]) for r in read_products(spark, target).collect())
+    expected = Counter(
+        (f"/s{r[1]}", dt.datetime.strptime(r[0], "%Y%m%d").date())
+        for r in rows
+        if dt.datetime.strptime(r[7], "%Y%m%d").date() < last_run
+    )
+    assert got == expected
