@@ -1,4 +1,4 @@
-"""Landing pages, the item funnel and the export overlap on small hand-built exports.
+"""Landing pages, search terms, the item funnel and the export overlap on small hand-built exports.
 
 All rows are made up for the tests.
 """
@@ -6,22 +6,24 @@ All rows are made up for the tests.
 import datetime as dt
 
 from fixtures import _micros, _param, ga3_session, _hit
-from webtrail.plans.journeys import ga4_item_funnel, ga4_session_landing_pages
+from webtrail.plans.journeys import ga4_item_funnel, ga4_search_terms, ga4_session_landing_pages
 from webtrail.plans.quality import export_overlap_days
 from webtrail.sources.schemas import GA3_SESSIONS, GA4_EVENTS
 
 D10 = dt.date(2024, 1, 10)
 
 
-def _event(suffix, sec, user, name, sid=None, page=None, revenue=None, items=None):
+def _event(suffix, sec, user, name, sid=None, page=None, revenue=None, items=None, term=None, list_name="l"):
     day = suffix.removeprefix("intraday_")
     params = []
     if page is not None:
         params.append(_param("page_location", string=page))
+    if term is not None:
+        params.append(_param("search_term", string=term))
     if sid is not None:
         params.append(_param("ga_session_id", integer=sid))
     ecommerce = (None, revenue) if revenue is not None else None
-    item_rows = None if items is None else [(i, "n", "b", "c", "l", 1.0) for i in items.split()]
+    item_rows = None if items is None else [(i, "n", "b", "c", list_name, 1.0) for i in items.split()]
     return (day, _micros(day, sec), user, name, ("desktop", ("shop.example",)), params, ecommerce, item_rows, suffix)
 
 
@@ -104,3 +106,26 @@ def test_export_overlap_days(spark):
     )
     got = [tuple(r) for r in export_overlap_days(ga3, ga4).collect()]
     assert got == [(D10, 3, 1, 2, 2, 2.0)]
+
+
+def test_search_terms(spark):
+    search = "view_search_results"
+    rows = [
+        _event("20240110", 0, "u1", search, 1, term="shoes"),
+        _event("20240110", 5, "u1", search, 1, term="shoes"),
+        _event("20240110", 6, "u1", search, 1, term="hat"),
+        _event("20240110", 9, "u1", "select_item", 1, items="A", list_name="search"),
+        _event("20240110", 0, "u2", search, 2, term="shoes"),
+        _event("20240110", 3, "u2", "select_item", 2, items="A", list_name="recommendation"),
+        _event("20240110", 0, "u3", search, 3, term="Shoes"),
+        _event("20240110", 0, None, search, 4, term="shoes"),
+        _event("20240110", 0, "u5", search, 5),
+        _event("intraday_20240111", 0, "u6", search, 6, term="shoes"),
+    ]
+    events = spark.createDataFrame(rows, GA4_EVENTS)
+    got = {r["search_term"]: tuple(r)[1:] for r in ga4_search_terms(events).collect()}
+    assert got == {
+        "shoes": (4, 2, 1, 0.5),
+        "Shoes": (1, 1, 0, 0.0),
+        "hat": (1, 1, 1, 1.0),
+    }

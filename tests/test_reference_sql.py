@@ -57,6 +57,7 @@ CASES = {
     "ga4_late_events": (g4a.ga4_late_events_job, g4a.GA4_LATE_EVENTS_SQL),
     "ga4_session_landing_pages": (journeys.ga4_session_landing_pages_job, journeys.GA4_SESSION_LANDING_PAGES_SQL),
     "ga4_item_funnel": (journeys.ga4_item_funnel_job, journeys.GA4_ITEM_FUNNEL_SQL),
+    "ga4_search_terms": (journeys.ga4_search_terms_job, journeys.GA4_SEARCH_TERMS_SQL),
     "ga3_hits": (g3a.ga3_hits_job, g3a.GA3_HITS_SQL),
     "ga3_page_paths": (g3a.ga3_page_paths_job, g3a.GA3_PAGE_PATHS_SQL),
     "ga3_top_pages": (g3a.ga3_top_pages_job, g3a.GA3_TOP_PAGES_SQL),

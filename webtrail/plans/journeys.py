@@ -12,6 +12,14 @@ Landing pages
     instead of hashing; the partial step and spilling work the same.  A
     second grouping rolls sessions up to (day, landing page).
 
+Search terms
+    Searches are ``view_search_results`` events with a ``search_term``.  A
+    searching session counts as clicked when it also has a ``select_item``
+    event on the ``search`` item list.  Searches are first reduced to one
+    row per (term, client, session id), clicking sessions to distinct
+    (client, session id) pairs, and only those meet in the join; adaptive
+    execution splits a session with an outsized share of the rows.
+
 Item funnel
     Item rows of the five shopping steps are counted per item id.  The step
     filter is an ``event_name IN (...)`` predicate that reaches the Parquet
@@ -33,6 +41,9 @@ from webtrail.plans.reports import LIST_CLICK, LIST_VIEW
 from webtrail.sources.exports import ga4_daily
 
 PAGE_VIEW = "page_view"
+SEARCH = "view_search_results"
+#: The item list that holds search results.
+SEARCH_LIST = "search"
 
 #: The shopping steps of the item funnel: output column and exact event name.
 ITEM_FUNNEL_STEPS = {
@@ -108,6 +119,42 @@ def ga4_item_funnel(events: DataFrame) -> DataFrame:
     )
 
 
+def ga4_search_terms(events: DataFrame, list_name: str = SEARCH_LIST) -> DataFrame:
+    """Per search term: searches, searching sessions and those that clicked a search result."""
+    daily = events.where(is_plain_shard())
+    searches = daily.where(F.col("event_name") == SEARCH).select(
+        param_max("event_params", "search_term").alias("search_term"),
+        "user_pseudo_id",
+        session_id_of_row().alias("ga_session_id"),
+    )
+    per_session = (
+        searches.where(F.col("search_term").isNotNull())
+        .groupBy("search_term", "user_pseudo_id", "ga_session_id")
+        .agg(F.count(F.lit(1)).alias("searches"))
+    )
+    clicked = (
+        daily.where(
+            (F.col("event_name") == LIST_CLICK)
+            & F.col("user_pseudo_id").isNotNull()
+            & F.exists("items", lambda i: i["item_list_name"] == list_name)
+        )
+        .select("user_pseudo_id", session_id_of_row().alias("ga_session_id"))
+        .where(F.col("ga_session_id").isNotNull())
+        .distinct()
+        .withColumn("clicked", F.lit(True))
+    )
+    joined = per_session.join(clicked, ["user_pseudo_id", "ga_session_id"], "left")
+    in_session = F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull()
+    counts = joined.groupBy("search_term").agg(
+        F.sum("searches").alias("searches"),
+        F.count_if(in_session).alias("sessions"),
+        F.count_if(F.col("clicked")).alias("clicked_sessions"),
+    )
+    return counts.withColumn(
+        "click_rate", F.when(F.col("sessions") > 0, F.col("clicked_sessions") / F.col("sessions"))
+    )
+
+
 # Jobs
 
 
@@ -116,6 +163,11 @@ def ga4_session_landing_pages_job(spark: SparkSession, export_dir: str) -> DataF
     return ga4_session_landing_pages(ga4_daily(spark, export_dir))
 
 
+def ga4_search_terms_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """On-site search terms and how often their sessions clicked a result."""
+    return ga4_search_terms(ga4_daily(spark, export_dir))
+
+
 def ga4_item_funnel_job(spark: SparkSession, export_dir: str) -> DataFrame:
     """The shopping funnel of every item over the whole GA4 history."""
     return ga4_item_funnel(ga4_daily(spark, export_dir))
@@ -172,3 +224,24 @@ GA4_ITEM_FUNNEL_SQL = (
     + ", ".join(f"'{name}'" for name in ITEM_FUNNEL_STEPS.values())
     + ")) GROUP BY item_id"
 )
+
+GA4_SEARCH_TERMS_SQL = (
+    f"WITH d AS (SELECT * FROM ga4_events WHERE {SQL_PLAIN_SHARD}), "
+    f"s AS (SELECT {_sql_param_max('search_term')} AS search_term, user_pseudo_id, "
+    f"{_sql_param_max('ga_session_id')} AS sid FROM d WHERE event_name = 'view_search_results'), "
+    f"c AS (SELECT DISTINCT user_pseudo_id, {_sql_param_max('ga_session_id')} AS sid FROM d "
+    "WHERE event_name = 'select_item' AND user_pseudo_id IS NOT NULL "
+    "AND len(list_filter(items, lambda i: i.item_list_name = 'search')) > 0) "
+    "SELECT search_term, CAST(count(*) AS BIGINT) AS searches, "
+    "CAST(count(DISTINCT (s.user_pseudo_id, s.sid)) FILTER (WHERE s.user_pseudo_id IS NOT NULL "
+    "AND s.sid IS NOT NULL) AS BIGINT) AS sessions, "
+    "CAST(count(DISTINCT (s.user_pseudo_id, s.sid)) FILTER (WHERE c.user_pseudo_id IS NOT NULL) AS BIGINT) "
+    "AS clicked_sessions, "
+    "CASE WHEN count(DISTINCT (s.user_pseudo_id, s.sid)) FILTER (WHERE s.user_pseudo_id IS NOT NULL "
+    "AND s.sid IS NOT NULL) > 0 THEN "
+    "count(DISTINCT (s.user_pseudo_id, s.sid)) FILTER (WHERE c.user_pseudo_id IS NOT NULL) / "
+    "count(DISTINCT (s.user_pseudo_id, s.sid)) FILTER (WHERE s.user_pseudo_id IS NOT NULL "
+    "AND s.sid IS NOT NULL) END AS click_rate "
+    "FROM s LEFT JOIN c ON s.user_pseudo_id = c.user_pseudo_id AND s.sid = c.sid "
+    "WHERE search_term IS NOT NULL GROUP BY search_term"
+)
