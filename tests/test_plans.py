@@ -105,3 +105,14 @@ def test_product_funnel_reads_only_actions_transaction_ids_and_products(sessions
     schema = plan(ga3_analysis.ga3_product_funnel(sessions)).split("ReadSchema:")[1].split("\n")[0]
     assert "eventAction" in schema and "transactionId" in schema and "productSKU" in schema
     assert "pagePath" not in schema and "transactionRevenue" not in schema and "channelGrouping" not in schema
+
+
+def test_search_terms_join_reduced_sides_and_read_only_list_names(events):
+    text = plan(journeys.ga4_search_terms(events))
+    tree = [line.strip(" +-:") for line in text.split("\n\n")[0].split("\n")]
+    joins = [i for i, line in enumerate(tree) if "Join" in line]
+    assert joins
+    below = [line.split(" (")[0] for line in tree[joins[0] + 1 :]]
+    assert sum(step.endswith("Aggregate") for step in below) >= 4
+    for schema in [line for line in text.split("\n") if line.startswith("ReadSchema:")]:
+        assert "item_id" not in schema and "price" not in schema and "device" not in schema

@@ -136,7 +136,7 @@ def ga4_search_terms(events: DataFrame, list_name: str = SEARCH_LIST) -> DataFra
         daily.where(
             (F.col("event_name") == LIST_CLICK)
             & F.col("user_pseudo_id").isNotNull()
-            & F.exists("items", lambda i: i["item_list_name"] == list_name)
+            & F.array_contains(F.col("items.item_list_name"), list_name)
         )
         .select("user_pseudo_id", session_id_of_row().alias("ga_session_id"))
         .where(F.col("ga_session_id").isNotNull())
