@@ -5,13 +5,14 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fixtures import GOLDEN_AS_OF, _hit, ga3_golden, ga3_session
 from webtrail.plans.ga3_analysis import ga3_product_funnel
 from webtrail.plans.ga3_staging import ga3_list_interactions, ga3_products, ga3_transactions
-from webtrail.plans.loads import load_products, products_daily_runs, read_products
+from webtrail.plans.loads import latest_loaded_day, load_products, products_daily_runs, read_products
 from webtrail.sources.schemas import GA3_SESSIONS
-from webtrail.sources.tables import SchemaChangeError, read_table, write_table
+from webtrail.sources.tables import SchemaChangeError, StoredTable, read_table, write_table
 
 AS_OF = dt.date(*GOLDEN_AS_OF)
 
@@ -173,3 +174,20 @@ def test_daily_runs_hold_every_shard_once_on_generated_shards(spark, scratch, se
         if dt.datetime.strptime(r[7], "%Y%m%d").date() < last_run
     )
     assert got == expected
+
+
+def test_latest_loaded_day_reads_shard_folders_then_falls_back_to_days():
+    schema = T.StructType([T.StructField("date", T.DateType())])
+    keyed = StoredTable(
+        schema,
+        (
+            "/warehouse/products/date=2024-01-14/shard_date=2024-01-11/part-0.parquet",
+            "/warehouse/products/date=2024-01-12/shard_date=2024-01-12/part-0.parquet",
+        ),
+    )
+    assert keyed.partition_values("date") == {"2024-01-14", "2024-01-12"}
+    assert latest_loaded_day(keyed) == dt.date(2024, 1, 12)
+    days_only = StoredTable(schema, ("/warehouse/products/date=2024-01-14/part-0.parquet",))
+    assert latest_loaded_day(days_only) == dt.date(2024, 1, 14)
+    assert latest_loaded_day(StoredTable(schema, ())) is None
+    assert latest_loaded_day(None) is None
