@@ -1,6 +1,7 @@
 """The GA3 models and the incremental product load on the golden export."""
 
 import datetime as dt
+import random
 from collections import Counter
 
 import pytest
@@ -151,8 +152,6 @@ def test_product_funnel(spark):
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_daily_runs_hold_every_shard_once_on_generated_shards(spark, scratch, seed):
-    import random
-
     rng = random.Random(seed)
     first_run = dt.date(2024, 1, 12)
     shards = [first_run - dt.timedelta(days=d) for d in range(1, 5)]
