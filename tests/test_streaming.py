@@ -6,10 +6,10 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from fixtures import ga4_event
+from fixtures import _hit, ga3_session, ga4_event
 from oracle import assert_same_rows
 from webtrail.sources.exports import GA4_INTRADAY, table_path
-from webtrail.sources.schemas import GA4_EVENTS
+from webtrail.sources.schemas import GA3_SESSIONS, GA4_EVENTS
 from webtrail.streaming import live
 from webtrail.streaming.sinks import UpsertLog, start_append_stream, start_upsert_stream
 
@@ -153,3 +153,29 @@ def test_compacted_log_reads_the_same(spark, scratch):
     assert current(log) == expected
     assert log.compact(spark, keys, schema) == 2
     assert current(log) == expected
+
+
+def test_transaction_stream_late_bound(spark, scratch):
+    # Made-up sessions; visitId is the session start in epoch seconds (2024-01-10 12:00 UTC is 1704888000).
+    noon = 1704888000
+
+    def sale(visit, visitor, tx):
+        return ga3_session("intraday_20240110", visit, visitor, [_hit("/done", None, "", f"{tx} 1000000 0 0")])
+
+    arrivals = [
+        [sale(noon, "v1", "X")],
+        [sale(noon + 3 * 3600, "v2", "Y"), sale(noon, "v1", "X")],
+        [sale(noon - 5 * 3600, "v3", "Z")],
+    ]
+    results = {}
+    for bound in (None, "1 hour"):
+        root = f"{scratch}/{bound or 'unbounded'}"
+        for n, rows in enumerate(arrivals):
+            spark.createDataFrame(rows, GA3_SESSIONS).coalesce(1).write.parquet(f"{root}/arriving/part{n}")
+            source = live.stream_ga3_sessions(spark, f"{root}/arriving/*")
+            stream = live.transactions_stream(source, late_after=bound)
+            start_append_stream(stream, f"{root}/sink", f"{root}/checkpoint").awaitTermination()
+        stored = spark.read.schema(stream.schema).parquet(f"{root}/sink")
+        results[bound] = sorted(r["ga_transaction_id"] for r in stored.collect())
+    assert results[None] == ["X", "Y", "Z"]
+    assert results["1 hour"] == ["X", "Y"]

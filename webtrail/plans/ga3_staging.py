@@ -8,6 +8,7 @@ large share of the sessions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -136,11 +137,15 @@ def ga3_products(
     return ga3_product_rows(sessions.where(cond), with_shard)
 
 
-def ga3_transaction_rows(sessions: DataFrame) -> DataFrame:
+def ga3_transaction_rows(
+    sessions: DataFrame, distinct: bool = True, carry: Sequence[str] = ()
+) -> DataFrame:
     """Distinct transactions of the given sessions, amounts in currency units.
 
     Duplicates are judged on all ten columns after rounding, so an id whose
-    repeated hits round differently appears more than once.
+    repeated hits round differently appears more than once.  With
+    ``distinct=False`` repeats are kept, for a caller that removes them its
+    own way; ``carry`` names extra session columns kept after the ten.
     """
     keep = [
         F.col("date"),
@@ -149,10 +154,11 @@ def ga3_transaction_rows(sessions: DataFrame) -> DataFrame:
         F.col("channelGrouping"),
         F.col("trafficSource.campaign").alias("campaign"),
         F.col("device.deviceCategory").alias("deviceCategory"),
+        *[F.col(c) for c in carry],
     ]
     hits = unnest_hits(sessions, keep, {"transaction": "transaction"})
     sold = hits.where(F.col("transaction.transactionId").isNotNull())
-    return sold.select(
+    rows = sold.select(
         parse_ymd("date").alias("ga_date"),
         session_key("visitId", "fullVisitorId").alias("ga_session_id"),
         F.col("fullVisitorId").alias("ga_fullvisitor_id"),
@@ -163,7 +169,9 @@ def ga3_transaction_rows(sessions: DataFrame) -> DataFrame:
         micros_to_units("transaction.transactionRevenue").alias("ga_transaction_order_value"),
         micros_to_units("transaction.transactionTax").alias("ga_transaction_tax"),
         micros_to_units("transaction.transactionShipping").alias("ga_transaction_shipping"),
-    ).distinct()
+        *[F.col(c) for c in carry],
+    )
+    return rows.distinct() if distinct else rows
 
 
 def ga3_transactions(

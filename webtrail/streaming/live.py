@@ -11,8 +11,8 @@ rows: the intraday export re-delivers whole days.  Aggregation state is
 therefore kept for every group (windows x names, hours x users, distinct
 list rows, distinct transactions).  A deployment that may drop rows later
 than a bound passes ``late_after`` (for example ``"2 hours"``) to the
-windowed streams: Spark then expires the state of windows older than the
-watermark and drops rows that arrive after their window closed.
+windowed streams or the transaction stream: Spark then expires state older
+than the watermark and drops rows that arrive after it.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from webtrail.functions.dates import parse_ymd
 from webtrail.functions.names import is_order_event
 from webtrail.functions.values import has_params, param_max, surrogate_key
-from webtrail.plans.ga3_staging import ga3_transaction_rows, sql_transactions
+from webtrail.plans.ga3_staging import TRANSACTION_COLUMNS, ga3_transaction_rows, sql_transactions
 from webtrail.plans.ga4_staging import (
     SQL_BASE,
     SQL_ECOMMERCE,
@@ -242,9 +242,21 @@ def order_events_stream(events: DataFrame) -> DataFrame:
     )
 
 
-def transactions_stream(sessions: DataFrame) -> DataFrame:
-    """Distinct transactions of arriving sessions, amounts in currency units."""
-    return ga3_transaction_rows(sessions)
+def transactions_stream(sessions: DataFrame, late_after: str | None = None) -> DataFrame:
+    """Distinct transactions of arriving sessions, amounts in currency units.
+
+    Without a bound every transaction ever seen stays in the de-duplication
+    state.  With ``late_after`` the session start (``visitId``, epoch
+    seconds) is the event time: repeats are removed while their first copy
+    is within the bound, and sessions older than the watermark are dropped.
+    """
+    if late_after is None:
+        return ga3_transaction_rows(sessions)
+    timed = sessions.withColumn("session_start", F.timestamp_seconds("visitId")).withWatermark(
+        "session_start", late_after
+    )
+    rows = ga3_transaction_rows(timed, distinct=False, carry=["session_start"])
+    return rows.dropDuplicatesWithinWatermark(TRANSACTION_COLUMNS).drop("session_start")
 
 
 # Jobs: each runs its stream over the export's intraday table, then reads the sink.
