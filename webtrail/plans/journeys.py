@@ -1,4 +1,4 @@
-"""Journey analyses over the whole GA4 history: landing pages and the item funnel.
+"""Journey analyses over the whole GA4 history: landing pages, search terms and the item funnel.
 
 Landing pages
     A session is a (client, ``ga_session_id``) pair.  Its landing page is
