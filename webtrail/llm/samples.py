@@ -25,5 +25,5 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
         .where(F.col("place") <= rows)
         .select("doc_id", "label")
     )
-    texts = docs.select("doc_id", "text").where("text <> ''").join(picked, "doc_id")
-    return [(row.text, row.label) for row in texts.orderBy("doc_id").select("text", "label").toLocalIterator()]
+    texts = docs.select("doc_id", "text").where("text <> ''").join(picked, "doc_id").select("doc_id", "text", "label")
+    return [(row.text, row.label) for row in sorted(texts.collect(), key=lambda row: row.doc_id)]
