@@ -6,14 +6,13 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fixtures import GOLDEN_AS_OF, _hit, ga3_golden, ga3_session
 from webtrail.plans.ga3_analysis import ga3_product_funnel
 from webtrail.plans.ga3_staging import ga3_list_interactions, ga3_products, ga3_transactions
-from webtrail.plans.loads import latest_loaded_day, load_products, products_daily_runs, read_products
+from webtrail.plans.loads import load_products, products_daily_runs, read_products
 from webtrail.sources.schemas import GA3_SESSIONS
-from webtrail.sources.tables import SchemaChangeError, StoredTable, read_table, write_table
+from webtrail.sources.tables import SchemaChangeError, read_table, stored_table, write_table
 
 AS_OF = dt.date(*GOLDEN_AS_OF)
 
@@ -175,18 +174,39 @@ def test_daily_runs_hold_every_shard_once_on_generated_shards(spark, scratch, se
     assert got == expected
 
 
-def test_latest_loaded_day_reads_shard_folders_then_falls_back_to_days():
-    schema = T.StructType([T.StructField("date", T.DateType())])
-    keyed = StoredTable(
-        schema,
-        (
-            "/warehouse/products/date=2024-01-14/shard_date=2024-01-11/part-0.parquet",
-            "/warehouse/products/date=2024-01-12/shard_date=2024-01-12/part-0.parquet",
-        ),
-    )
-    assert keyed.partition_values("date") == {"2024-01-14", "2024-01-12"}
-    assert latest_loaded_day(keyed) == dt.date(2024, 1, 12)
-    days_only = StoredTable(schema, ("/warehouse/products/date=2024-01-14/part-0.parquet",))
-    assert latest_loaded_day(days_only) == dt.date(2024, 1, 14)
-    assert latest_loaded_day(StoredTable(schema, ())) is None
-    assert latest_loaded_day(None) is None
+def test_emptied_product_table_is_loaded_in_full_again(spark, scratch):
+    # Made-up shards; the table is emptied between two runs of the same date.
+    sessions = spark.createDataFrame([_dated(f"202401{d}", d, f"202401{d}") for d in range(10, 15)], ga3_golden(spark).schema)
+    target, as_of = f"{scratch}/emptied", dt.date(2024, 1, 15)
+    load_products(spark, sessions, target, dt.date(2024, 1, 14))
+    assert load_products(spark, sessions, target, as_of).mode == "incremental"
+    before = Counter(map(tuple, read_products(spark, target).collect()))
+    write_table(spark.createDataFrame([], read_table(spark, target).schema), target, ["shard_date"])
+    again = load_products(spark, sessions, target, as_of)
+    assert (again.mode, again.resumed) == ("full", False)
+    assert Counter(map(tuple, read_products(spark, target).collect())) == before
+    restarted = load_products(spark, sessions, target, as_of)
+    assert (restarted.mode, restarted.resumed) == ("full", True)
+    assert Counter(map(tuple, read_products(spark, target).collect())) == before
+
+
+def test_redelivered_shard_replaces_its_rows_whole(spark, scratch):
+    # Made-up shards: the second delivery corrects one session's date and empties another shard.
+    schema = ga3_golden(spark).schema
+    first = [_dated("20240112", 1, "20240112"), _dated("20240113", 2, "20240113"), _dated("20240112", 3, "20240113"), _dated("20240114", 4, "20240114")]
+    no_products = ("20240114", 4, "010", "Direct", ("(not set)",), ("desktop",), [], "20240114")
+    second = [_dated("20240112", 1, "20240112"), _dated("20240113", 2, "20240113"), _dated("20240113", 3, "20240113"), no_products]
+    target, fresh, as_of = f"{scratch}/redelivered", f"{scratch}/fresh", dt.date(2024, 1, 15)
+    load_products(spark, spark.createDataFrame(first, schema), target, as_of)
+    load_products(spark, spark.createDataFrame(second, schema), target, as_of)
+    load_products(spark, spark.createDataFrame(second, schema), fresh, as_of)
+    got, expected = (Counter(map(tuple, read_products(spark, t).collect())) for t in (target, fresh))
+    assert got == expected
+    assert sum(got.values()) == 3
+
+
+def test_unreadable_table_is_an_error(spark, scratch):
+    spark.range(1).selectExpr("'not parquet' value").write.text(scratch)
+    with pytest.raises(Exception):
+        stored_table(spark, scratch).collect()
+    assert stored_table(spark, f"{scratch}/absent") is None

@@ -52,7 +52,7 @@ PRODUCT_COLUMNS = [
 #: own ``date=.../shard_date=...`` folder lets a reload replace exactly the
 #: shards it re-read and keep other shards' rows of the same date.
 SHARD_COLUMN = "shard_date"
-PRODUCT_PARTITIONS = ["date", SHARD_COLUMN]
+PRODUCT_PARTITIONS = [SHARD_COLUMN]
 
 TRANSACTION_COLUMNS = [
     "ga_date",
@@ -241,7 +241,8 @@ def ga3_transactions_all_days_job(spark: SparkSession, export_dir: str) -> DataF
     """Writes the transaction history partitioned by ``ga_date`` and returns it."""
     path = f"{fresh_dir(spark, 'ga3_transaction_history')}/ga3_transactions_all_days"
     history = ga3_transactions_all_days(ga3_daily(spark, export_dir))
-    write_table(history, path, ["ga_date"])
+    # Bring each day's rows together first, or every task writes a file for every day.
+    write_table(history.hint("rebalance", "ga_date"), path, ["ga_date"])
     return read_table(spark, path, history.schema, TRANSACTION_COLUMNS)
 
 

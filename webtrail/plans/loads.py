@@ -35,20 +35,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from webtrail.functions.dates import is_intraday, last_n_days
+from webtrail.functions.dates import is_intraday, last_n_days, parse_ymd
 from webtrail.plans.ga3_staging import (
     PRODUCT_COLUMNS,
     PRODUCT_PARTITIONS,
     SHARD_COLUMN,
     SQL_GA3_PLAIN,
     ga3_products,
+    product_window,
     sql_products,
 )
 from webtrail.session import DEFAULT_AS_OF, fresh_dir
 from webtrail.sources.exports import ga3_daily, ga4_all
 from webtrail.sources.schemas import GA4_EVENTS
 from webtrail.sources.tables import (
-    StoredTable,
     check_schema,
     max_partition,
     overwrite_partitions,
@@ -73,20 +73,9 @@ def journal_path(target: str) -> str:
 
 
 def journal_entries(spark: SparkSession, target: str, as_of: date) -> list:
-    """Journal entries of one run date, oldest first.
-
-    The run dates present are taken from the journal's folder listing, so
-    the common case (a run date never seen) opens no file.
-    """
+    """Journal entries of one run date, oldest first."""
     journal = stored_table(spark, journal_path(target), JOURNAL_SCHEMA)
-    if journal is None or as_of.isoformat() not in journal.partition_values("as_of"):
-        return []
-    entries = (
-        spark.read.schema(JOURNAL_SCHEMA)
-        .parquet(journal_path(target))
-        .where(F.col("as_of") == F.lit(as_of))
-        .collect()
-    )
+    entries = journal.where(F.col("as_of") == F.lit(as_of)).collect() if journal is not None else []
     return sorted(entries, key=lambda e: e["logged_at"])
 
 
@@ -108,45 +97,52 @@ class ProductLoad:
     resumed: bool
 
 
-def latest_loaded_day(stored: StoredTable | None) -> date | None:
-    """The newest source shard held by the table: where the next batch starts.
+def latest_loaded_day(stored: DataFrame | None, as_of: date, days: int = 60) -> date | None:
+    """The newest loaded source shard within the load window: where the next batch starts.
 
-    Equal to the latest stored ``date`` when sessions carry their shard's
-    day.  A session dated after its shard would otherwise move the start
-    past shards never loaded; a table stored without shard folders falls
-    back to its latest ``date``.
+    A session dated after its shard must not move the start past shards never
+    loaded, so shards count and session dates don't.  Without a shard in the
+    window the next load is a full one, which reads the same shards as an older
+    start would.
     """
-    if stored is None:
+    if stored is None or SHARD_COLUMN not in stored.columns:
         return None
-    return stored.max_partition(SHARD_COLUMN) or stored.max_partition("date")
+    recent = F.col(SHARD_COLUMN) > F.lit(as_of - timedelta(days=days))
+    return stored.where(recent & F.col("date").isNotNull()).agg(F.max(SHARD_COLUMN)).first()[0]
 
 
 def plan_product_load(
-    spark: SparkSession, target: str, as_of: date, stored: StoredTable | None = None
+    spark: SparkSession, target: str, as_of: date, stored: DataFrame | None = None, days: int = 60
 ) -> ProductLoad:
-    """Chooses a full or incremental load; a run date seen before reuses its plan.
+    """Chooses a full or incremental load from the stored table, then from the journal.
 
-    ``stored`` is the table's state when the caller has already read it.
+    A table without products is loaded in full whatever the journal says.
+    Otherwise a run date seen before continues with its newest plan.
     """
-    entries = journal_entries(spark, target, as_of)
-    if entries:
-        first = entries[0]
-        return ProductLoad(as_of, first["mode"], first["batch_from"], True)
     if stored is None:
         stored = stored_table(spark, target)
-    latest = latest_loaded_day(stored)
-    if latest is None:
+    if stored is None or stored.where("date is not null").isEmpty():
         return ProductLoad(as_of, "full", None, False)
-    return ProductLoad(as_of, "incremental", latest, False)
+    entries = journal_entries(spark, target, as_of)
+    if entries:
+        return ProductLoad(as_of, entries[-1]["mode"], entries[-1]["batch_from"], True)
+    latest = latest_loaded_day(stored, as_of, days)
+    return ProductLoad(as_of, "incremental" if latest else "full", latest, False)
 
 
 def product_batch(sessions: DataFrame, load: ProductLoad, days: int = 60) -> DataFrame:
-    """The rows a planned load writes, with their source shard's day."""
-    return ga3_products(sessions, load.as_of, days, latest=load.batch_from, with_shard=True)
+    """The rows a planned load writes, with their source shard's day.
+
+    Each delivered shard adds one row of NULLs.  A shard that no longer holds
+    any product thus still replaces what an earlier delivery stored.
+    """
+    products = ga3_products(sessions, load.as_of, days, latest=load.batch_from, with_shard=True)
+    delivered = sessions.where(product_window(load.as_of, days, load.batch_from)).select(parse_ymd("table_suffix").alias(SHARD_COLUMN)).distinct()
+    return products.unionByName(delivered, allowMissingColumns=True)
 
 
 def replace_product_partitions(batch: DataFrame, target: str) -> None:
-    """Replaces the stored rows of exactly the (date, source shard) pairs in ``batch``."""
+    """Replaces everything stored of the source shards in ``batch``."""
     overwrite_partitions(batch, target, PRODUCT_PARTITIONS)
 
 
@@ -157,15 +153,15 @@ def load_products(
     as_of: date,
     days: int = 60,
 ) -> ProductLoad:
-    """One run of the day-partitioned product load; returns what it did.
+    """One run of the product load; returns what it did.
 
     An absent or empty target gets a full load of ``[T-59, T-1]``.  Otherwise
-    the batch starts at the latest stored day; a schema change raises
-    ``SchemaChangeError`` before anything is written.  The stored table is
-    listed once per run, for both its latest day and its schema.
+    the batch starts at the newest loaded shard, and each shard it reads replaces
+    its earlier delivery whole.  A schema change raises ``SchemaChangeError``
+    before anything is written.
     """
     stored = stored_table(spark, target)
-    load = plan_product_load(spark, target, as_of, stored)
+    load = plan_product_load(spark, target, as_of, stored, days)
     batch = product_batch(sessions, load, days)
     if stored is not None:
         check_schema(batch, stored.schema)
@@ -177,7 +173,7 @@ def load_products(
 
 def read_products(spark: SparkSession, target: str) -> DataFrame:
     """The stored product table with its columns in model order."""
-    return read_table(spark, target).select(*PRODUCT_COLUMNS)
+    return read_table(spark, target).where("date is not null").select(*PRODUCT_COLUMNS)
 
 
 def products_daily_runs(

@@ -21,6 +21,7 @@ def build_session(
     """Create (or reuse) a session configured the way the models expect.
 
     Time zone is UTC (run dates and stream windows are UTC days and hours),
+    ANSI mode makes a malformed date an error instead of a silent NULL,
     adaptive execution re-plans joins and coalesces shuffle partitions at run
     time, and the UI server stays off for batch runs.
     """
@@ -29,6 +30,7 @@ def build_session(
         builder = builder.master(master)
     conf = {
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.ansi.enabled": "true",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",

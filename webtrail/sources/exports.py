@@ -6,13 +6,16 @@ column, either stored in the files or given by ``table_suffix=...``
 directories; with the declared schema both layouts read the same, and
 filters on the suffix prune shards before any row is decoded.
 
-Several paths given together form one export and are scanned as one
-relation, not as a union of scans.
+Several paths given together form one export.  Each is read on its own, since
+Spark finds the ``table_suffix=...`` directories of one root folder at a time.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from webtrail.sources.schemas import GA3_SESSIONS, GA4_EVENTS
 
@@ -28,14 +31,18 @@ def table_path(export_dir: str, table: str) -> str:
     return f"{export_dir.rstrip('/')}/{table}.parquet"
 
 
+def _read_all(spark: SparkSession, schema: T.StructType, paths: tuple[str, ...]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [spark.read.schema(schema).parquet(path) for path in paths]).select(*schema.names)
+
+
 def read_ga4_events(spark: SparkSession, *paths: str) -> DataFrame:
     """All GA4 event shards under ``paths`` as one table, with the declared schema."""
-    return spark.read.schema(GA4_EVENTS).parquet(*paths)
+    return _read_all(spark, GA4_EVENTS, paths)
 
 
 def read_ga3_sessions(spark: SparkSession, *paths: str) -> DataFrame:
     """All GA3 session shards under ``paths`` as one table, with the declared schema."""
-    return spark.read.schema(GA3_SESSIONS).parquet(*paths)
+    return _read_all(spark, GA3_SESSIONS, paths)
 
 
 def ga4_daily(spark: SparkSession, export_dir: str) -> DataFrame:

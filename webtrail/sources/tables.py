@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -73,49 +73,20 @@ def overwrite_partitions(df: DataFrame, path: str, by: str | Sequence[str] = "da
     )
 
 
-def _files_partition_values(files: Sequence[str], by: str) -> set[str]:
-    prefix = f"{by}="
-    values = set()
-    for file in files:
-        for part in file.split("/"):
-            if part.startswith(prefix):
-                values.add(unquote(part[len(prefix) :]))
-    return values
-
-
-@dataclass(frozen=True)
-class StoredTable:
-    """What a writer needs to know about a stored table before a run.
-
-    Taken from one read of the table's listing and one footer, so no data
-    file is scanned.
-    """
-
-    schema: T.StructType
-    files: tuple[str, ...]
-
-    def partition_values(self, by: str) -> set[str]:
-        """Values of a partition column that hold at least one data file."""
-        return _files_partition_values(self.files, by)
-
-    def max_partition(self, by: str = "date") -> date | None:
-        """Latest stored day; None when no data file exists."""
-        values = self.partition_values(by)
-        return date.fromisoformat(max(values)) if values else None
+#: Conditions under which a path holds no table yet; any other error is a damaged table.
+_NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def stored_table(
-    spark: SparkSession, path: str, schema: T.StructType | None = None
-) -> StoredTable | None:
-    """Schema and data files of the table at ``path``; None when there is none.
-
-    With ``schema`` given the footer is not read, so only the listing runs.
-    """
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None
+) -> DataFrame | None:
+    """The table at ``path``, or None when there is no table or no file."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
     try:
-        df = reader.parquet(path)
-        return StoredTable(df.schema, tuple(df.inputFiles()))
-    except AnalysisException:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in _NO_TABLE:
+            raise
         return None
 
 
@@ -125,20 +96,10 @@ def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
     return table.schema if table is not None else None
 
 
-def partition_values(spark: SparkSession, path: str, by: str) -> set[str]:
-    """Values of a partition column that hold at least one data file.
-
-    Read from the file listing Spark already keeps for the table, so no
-    data file is opened; an absent table has none.
-    """
-    table = stored_table(spark, path)
-    return table.partition_values(by) if table is not None else set()
-
-
 def max_partition(spark: SparkSession, path: str, by: str = "date") -> date | None:
-    """Latest stored day of a day-partitioned table; None if it is absent or empty."""
+    """Latest stored value of ``by``; None if the table is absent or empty."""
     table = stored_table(spark, path)
-    return table.max_partition(by) if table is not None else None
+    return table.agg(F.max(by)).first()[0] if table is not None else None
 
 
 @dataclass(frozen=True)

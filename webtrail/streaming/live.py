@@ -50,20 +50,25 @@ def exact_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def stream_ga4_events(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """GA4 event files arriving under ``path`` (a folder or glob) as a stream."""
-    reader = spark.readStream.schema(GA4_EVENTS)
+def _reader(spark: SparkSession, schema: T.StructType, path: str, max_files_per_trigger: int | None) -> DataFrame:
+    """A file stream; shard folders below ``path`` give the ``table_suffix`` column."""
+    reader = spark.readStream.schema(schema)
+    parent = path.rstrip("/").rpartition("/")[0]
+    if parent and not set("*?[{") & set(parent):
+        reader = reader.option("basePath", parent)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
 
 
+def stream_ga4_events(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """GA4 event files arriving under ``path`` (a folder or glob) as a stream."""
+    return _reader(spark, GA4_EVENTS, path, max_files_per_trigger)
+
+
 def stream_ga3_sessions(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """GA3 session files arriving under ``path`` (a folder or glob) as a stream."""
-    reader = spark.readStream.schema(GA3_SESSIONS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return _reader(spark, GA3_SESSIONS, path, max_files_per_trigger)
 
 
 def event_time() -> F.Column:

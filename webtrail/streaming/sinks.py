@@ -16,10 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+
+from webtrail.sources.tables import stored_table
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch_id"
@@ -47,11 +48,8 @@ class UpsertLog:
 
     def latest_snapshot(self, spark: SparkSession) -> int | None:
         """Last batch id covered by the newest finished snapshot, if any."""
-        try:
-            marks = spark.read.schema(f"{UPTO} long").parquet(self.snapshot_marks)
-        except AnalysisException:
-            return None
-        return marks.agg(F.max(UPTO)).first()[0]
+        marks = stored_table(spark, self.snapshot_marks, f"{UPTO} long")
+        return marks.agg(F.max(UPTO)).first()[0] if marks is not None else None
 
     def _rows(self, spark: SparkSession, schema: T.StructType) -> DataFrame | None:
         with_batch = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
@@ -59,11 +57,9 @@ class UpsertLog:
         parts = []
         if upto is not None:
             parts.append(spark.read.schema(with_batch).parquet(f"{self.snapshots}/{UPTO}={upto}"))
-        try:
-            batches = spark.read.schema(with_batch).parquet(self.path)
+        batches = stored_table(spark, self.path, with_batch)
+        if batches is not None:
             parts.append(batches.where(F.col(BATCH) > upto) if upto is not None else batches)
-        except AnalysisException:
-            pass
         if not parts:
             return None
         rows = parts[0]
