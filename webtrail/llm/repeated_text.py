@@ -101,8 +101,8 @@ def repeated_starts(spark: SparkSession, docs: DataFrame, cells: DataFrame, leng
     shared = cells.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
     cells = store(spark, cells.join(shared, "bucket"), "cells")
     buckets = store(spark, cells.groupBy("bucket", "refined").agg(F.count("*").alias("size"), F.min(F.struct("doc_id", "start", "stop")).alias("one")), "buckets")
-    # A bucket that refining leaves whole is settled: its cells are equal, or there is only one.
-    split = buckets.groupBy("bucket").agg(F.count("*").alias("parts"), F.max(F.expr("one.stop - one.start")).alias("widest")).where("parts > 1 or widest > 0").select("bucket")
+    # A bucket that refining leaves whole is settled: its cells are all equal.
+    split = buckets.groupBy("bucket").agg(F.count("*").alias("parts")).where("parts > 1").select("bucket")
     picked = buckets.join(split, "bucket").select("refined", "size", "one.*")
     picked = store(spark, picked.groupBy("doc_id").agg(F.collect_list(F.struct("refined", "size", "start", "stop")).alias("cells")), "split")
 
