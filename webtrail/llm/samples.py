@@ -15,7 +15,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     """(text, label) of at most ``rows`` documents for each value of ``label``, on the driver.
 
     The same documents are picked for the same input: those whose ids hash
-    lowest.  Null labels and null or empty texts are left out.
+    lowest.  The list of them is bounded too, so it is broadcast and no text is
+    shuffled.  Null labels and null or empty texts are left out.
     """
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = (
@@ -25,5 +26,5 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
         .where(F.col("place") <= rows)
         .select("doc_id", "label")
     )
-    texts = docs.select("doc_id", "text").where("text <> ''").join(picked, "doc_id").select("doc_id", "text", "label")
+    texts = docs.select("doc_id", "text").where("text <> ''").join(F.broadcast(picked), "doc_id").select("doc_id", "text", "label")
     return [(row.text, row.label) for row in sorted(texts.collect(), key=lambda row: row.doc_id)]
