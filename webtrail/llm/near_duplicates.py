@@ -114,7 +114,7 @@ def prefix_postings(signatures: DataFrame, coordinates: int, matches: int) -> Da
     )
 
 
-def candidate_pairs(postings: DataFrame, signatures: DataFrame, parts: DataFrame, matches: int, hubs: int) -> DataFrame:
+def candidate_pairs(postings: DataFrame, signatures: DataFrame, parts: DataFrame, matches: int, percent: int, hubs: int) -> DataFrame:
     """Pairs (a, b) of different components whose signatures agree in at least ``matches`` coordinates.
 
     Each document of a posting list is paired with the ``hubs`` members of the
@@ -130,14 +130,16 @@ def candidate_pairs(postings: DataFrame, signatures: DataFrame, parts: DataFrame
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
-    side = lambda name: signatures.select(F.col("doc_id").alias(name), F.col("signature").alias(f"of_{name}"))
+    side = lambda name: signatures.select(F.col("doc_id").alias(name), F.col("signature").alias(f"of_{name}"), F.col("n_shingles").alias(f"size_{name}"))
     agree = F.size(F.filter(F.zip_with("of_a", "of_b", lambda x, y: x == y), lambda same: same))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(agree >= matches).select("a", "b")
+    # The smaller set is the most that two sets can share.
+    near_size = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(near_size & (agree >= matches)).select("a", "b")
 
 
 def confirmed(spark: SparkSession, docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets have a Jaccard similarity of at least ``percent``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = store(spark, shingle_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), words), "shingles")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"of_{name}"))
     common, both = F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b")
@@ -167,12 +169,12 @@ def near_duplicates(
     found = store(spark, sketches(docs, words, coordinates), "sketches")
     classes = found.where("n_shingles > 0 and doc_id is not null").groupBy("key_a", "key_b").agg(F.min("doc_id").alias("first"))
     member = found.where("n_shingles > 0").select("doc_id", "key_a", "key_b").join(classes, ["key_a", "key_b"]).select("doc_id", "first").distinct()
-    signatures = store(spark, found.select("doc_id", "signature").join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "signatures")
+    signatures = store(spark, found.select("doc_id", "n_shingles", "signature").join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "signatures")
     matches = match_threshold(coordinates, percent / 100)
     postings = store(spark, prefix_postings(signatures, coordinates, matches), "postings")
     parts = spark.createDataFrame([], "node long, component long")
     for members in hubs:
-        pairs = store(spark, candidate_pairs(postings, signatures, parts, matches, members), "pairs")
+        pairs = store(spark, candidate_pairs(postings, signatures, parts, matches, percent, members), "pairs")
         links = confirmed(spark, docs, pairs, words, percent)
         parts = connected_components(spark, links.union(parts.select("node", "component")))
     member = member.join(parts, F.col("first") == F.col("node"), "left").select("doc_id", F.coalesce("component", "first").alias("component_id"))
