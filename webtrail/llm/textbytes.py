@@ -23,9 +23,17 @@ _UNBASE = pow(_BASE, -1, 1 << 64)
 
 
 def store(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared folder and read it back, which ends its lineage."""
-    path = fresh_dir(spark, name)
-    table.write.parquet(path)
+    """Write a table to the shared folder and read it back, which ends its lineage.
+
+    The shuffle files of the write go with its end, as nothing reads them again.
+    """
+    path, setting = fresh_dir(spark, name), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        spark.conf.set(setting, before)
     return spark.read.schema(table.schema).parquet(path)
 
 
