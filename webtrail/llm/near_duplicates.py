@@ -10,6 +10,9 @@ terms are found like overlapping sets in an inverted index:
 * skipping: the long posting lists outside the prefixes are never merged; the
   remaining agreements of a candidate pair are counted on the two signatures.
 
+One bit of each of 256 further coordinates then sorts out most of the pairs that
+match by chance, as the full sets are much larger than these bits.
+
 Pairs above the match threshold are confirmed on their full shingle sets.
 """
 
@@ -28,6 +31,9 @@ from webtrail.llm.textbytes import Substrings, blocks, byte_class, list_array, m
 #: Words are runs of anything but ASCII white space; letters A-Z count as a-z.
 _WORD = ~byte_class((0x20, 0x20), (0x09, 0x0D))
 
+#: Coordinates of which only one bit is kept.
+_BITS = 256
+
 
 def match_threshold(coordinates: int, similarity: float, miss: float = 1e-5) -> int:
     """Signature matches that a pair of this similarity falls short of with probability ``miss`` at most."""
@@ -57,8 +63,11 @@ def _shingles(data: np.ndarray, bounds: np.ndarray, words: int) -> tuple[np.ndar
 
 
 def sketches(docs: DataFrame, words: int, coordinates: int) -> DataFrame:
-    """Per document: shingle count, a 128-bit key of its shingle set, and its MinHash signature (null without words)."""
-    seeds = np.random.default_rng(7).integers(1, 1 << 63, (coordinates, 2), dtype=np.uint64)
+    """Per document: shingle count, a 128-bit key of its shingle set, its MinHash signature and the bits of further coordinates.
+
+    Documents without words have an empty signature.
+    """
+    seeds = np.random.default_rng(7).integers(1, 1 << 63, (coordinates + _BITS, 2), dtype=np.uint64)
 
     def sketch(batches):
         for batch in batches:
@@ -67,19 +76,21 @@ def sketches(docs: DataFrame, words: int, coordinates: int) -> DataFrame:
                 full = sizes > 0
                 at = (np.cumsum(sizes) - sizes)[full]
                 keys = np.zeros((2, len(sizes)), np.uint64)
-                signature = np.zeros((int(full.sum()), coordinates), np.int32)
+                signature = np.zeros((len(at), coordinates + _BITS), np.int32)
                 if len(at):
                     for key, salt in zip(keys, (0x1234567, 0x89ABCDEF), strict=True):
                         key[full] = np.add.reduceat(mixed(flat ^ np.uint64(salt)), at)
                     for i, (flip, factor) in enumerate(seeds):
                         signature[:, i] = np.minimum.reduceat(((flat ^ flip) * (factor | np.uint64(1))) >> np.uint64(32), at).astype(np.uint32).view(np.int32)
-                lists = list_array(signature.ravel(), np.where(full, coordinates, 0), pa.int32())
+                lists = list_array(signature[:, :coordinates].ravel(), np.where(full, coordinates, 0), pa.int32())
+                bits = np.packbits(signature[:, coordinates:] & 1, axis=1).view(np.int64)
+                bits = list_array(bits.ravel(), np.where(full, _BITS // 64, 0), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(sizes), *(pa.array(k.view(np.int64)) for k in keys), lists],
-                    ["doc_id", "n_shingles", "key_a", "key_b", "signature"],
+                    [batch.column(0).slice(a, b - a), pa.array(sizes), *(pa.array(k.view(np.int64)) for k in keys), lists, bits],
+                    ["doc_id", "n_shingles", "key_a", "key_b", "signature", "bits"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, "doc_id long, n_shingles long, key_a long, key_b long, signature array<int>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, "doc_id long, n_shingles long, key_a long, key_b long, signature array<int>, bits array<long>")
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -130,11 +141,14 @@ def candidate_pairs(postings: DataFrame, signatures: DataFrame, parts: DataFrame
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
-    side = lambda name: signatures.select(F.col("doc_id").alias(name), F.col("signature").alias(f"of_{name}"), F.col("n_shingles").alias(f"size_{name}"))
+    side = lambda name: signatures.select(F.col("doc_id").alias(name), F.col("signature").alias(f"of_{name}"), F.col("bits").alias(f"bits_{name}"), F.col("n_shingles").alias(f"size_{name}"))
     agree = F.size(F.filter(F.zip_with("of_a", "of_b", lambda x, y: x == y), lambda same: same))
     # The smaller set is the most that two sets can share.
     near_size = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(near_size & (agree >= matches)).select("a", "b")
+    # Single bits also agree by chance in half of the coordinates that differ.
+    differ = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(_BITS // 64)), F.lit(0))
+    near_bits = differ <= _BITS - match_threshold(_BITS, (1 + percent / 100) / 2)
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(near_size & near_bits & (agree >= matches)).select("a", "b")
 
 
 def confirmed(spark: SparkSession, docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -169,7 +183,7 @@ def near_duplicates(
     found = store(spark, sketches(docs, words, coordinates), "sketches")
     classes = found.where("n_shingles > 0 and doc_id is not null").groupBy("key_a", "key_b").agg(F.min("doc_id").alias("first"))
     member = found.where("n_shingles > 0").select("doc_id", "key_a", "key_b").join(classes, ["key_a", "key_b"]).select("doc_id", "first").distinct()
-    signatures = store(spark, found.select("doc_id", "n_shingles", "signature").join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "signatures")
+    signatures = store(spark, found.select("doc_id", "n_shingles", "signature", "bits").join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "signatures")
     matches = match_threshold(coordinates, percent / 100)
     postings = store(spark, prefix_postings(signatures, coordinates, matches), "postings")
     parts = spark.createDataFrame([], "node long, component long")
