@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtrail.llm.textbytes import Substrings, blocks, store
+from webtrail.llm.textbytes import Substrings, blocks, passing, store
 
 #: Length of a q-gram, and the mean distance of sampled ones.
 GRAM, SAMPLE = 32, 80
@@ -97,9 +97,10 @@ def _only(spark: SparkSession, docs: DataFrame, wanted: DataFrame, bits: int = 2
 
 
 def repeated_starts(spark: SparkSession, docs: DataFrame, cells: DataFrame, length: int) -> DataFrame:
-    """(doc_id, start, stop): runs of positions at which a string of ``length`` bytes starts that also starts elsewhere."""
-    shared = cells.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
-    cells = store(spark, cells.join(shared, "bucket"), "cells")
+    """(doc_id, start, stop): runs of positions at which a string of ``length`` bytes starts that also starts elsewhere.
+
+    ``cells`` are those that share their first bucket with another one.
+    """
     buckets = store(spark, cells.groupBy("bucket", "refined").agg(F.count("*").alias("size"), F.min(F.struct("doc_id", "start", "stop")).alias("one")), "buckets")
     # A bucket that refining leaves whole is settled: its cells are all equal.
     split = buckets.groupBy("bucket").agg(F.count("*").alias("parts")).where("parts > 1").select("bucket")
@@ -108,26 +109,25 @@ def repeated_starts(spark: SparkSession, docs: DataFrame, cells: DataFrame, leng
 
     def positions(batches):
         for batch in batches:
-            listed = batch.column(2)
+            ids, listed = batch.column(0).to_numpy(), batch.column(2)
             row = 0
             for a, b, data, bounds in blocks(batch.column(1)):
                 hashes, out = Substrings(data), []
                 for text in range(b - a):
                     for cell in listed[row].as_py():
                         at = np.arange(cell["start"], cell["stop"] + 1)
-                        out.append((hashes.hashes(bounds[text] + at, bounds[text] + at + length), np.full(len(at), cell["refined"]), at - cell["start"], np.full(len(at), cell["size"])))
+                        out.append((hashes.hashes(bounds[text] + at, bounds[text] + at + length), np.full(len(at), ids[row]), at, np.full(len(at), cell["size"])))
                     row += 1
-                string, refined, ahead, size = (np.concatenate(column) for column in zip(*out, strict=True))
-                yield pa.RecordBatch.from_arrays([pa.array(string.view(np.int64)), pa.array(refined), pa.array(ahead.astype(np.int32)), pa.array(size)], ["string", "refined", "ahead", "size"])
+                string, doc, start, size = (np.concatenate(column) for column in zip(*out, strict=True))
+                yield pa.RecordBatch.from_arrays([pa.array(string.view(np.int64)), pa.array(doc), pa.array(start.astype(np.int32)), pa.array(size)], ["string", "doc_id", "start", "size"])
 
     texts = _only(spark, docs, picked).join(picked, "doc_id").select("doc_id", "text", "cells")
-    single = store(spark, texts.mapInArrow(positions, "string long, refined long, ahead int, size long"), "positions")
-    again = single.groupBy("string").agg(F.sum("size").alias("times")).where("times > 1").select("string")
-    found = single.where("size = 1").join(again, "string").groupBy("refined").agg(F.array_sort(F.collect_set("ahead")).alias("ahead"))
-    sized = buckets.select("refined", "size").where("size > 1")
-    whole = cells.join(sized, "refined", "left_semi").select("doc_id", "start", "stop")
-    part = cells.join(found, "refined").select("doc_id", "start", F.explode("ahead").alias("ahead")).select("doc_id", (F.col("start") + F.col("ahead")).alias("start"), (F.col("start") + F.col("ahead")).alias("stop"))
-    return whole.union(part)
+    with passing(spark, texts.mapInArrow(positions, "string long, doc_id long, start int, size long"), "positions") as single:
+        again = store(spark, single.groupBy("string").agg(F.sum("size").alias("times")).where("times > 1").select("string"), "again")
+        # All cells of a refined bucket of several are repeated in full.
+        part = store(spark, single.where("size = 1").join(again, "string").select("doc_id", "start"), "repeated")
+    whole = cells.join(buckets.where("size > 1").select("refined"), "refined", "left_semi").select("doc_id", "start", "stop")
+    return whole.union(part.select("doc_id", "start", F.col("start").alias("stop")))
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,8 +147,12 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 400) -> D
     count as empty.  doc_id must be unique; rows without one are left out.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    found = store(spark, start_cells(docs, length), "starts")
-    runs = repeated_starts(spark, docs, found.where("bucket is not null").drop("sha256"), length)
+    with passing(spark, start_cells(docs, length), "starts") as found:
+        sizes = store(spark, found.where("bucket is null").select("doc_id", F.col("stop").cast("long").alias("n_bytes"), "sha256"), "sizes")
+        cells = found.where("bucket is not null").drop("sha256")
+        shared = cells.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
+        cells = store(spark, cells.join(shared, "bucket"), "cells")
+    runs = repeated_starts(spark, docs, cells, length)
     runs = store(spark, runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("runs")), "runs")
 
     def cut(batches):
@@ -165,7 +169,6 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 400) -> D
 
     texts = _only(spark, docs, runs).join(runs, "doc_id").select("doc_id", "text", "runs")
     changed = texts.mapInArrow(cut, "doc_id long, n_removed long, kept_sha256 string, spans array<struct<start: int, stop: int>>")
-    sizes = found.where("bucket is null").select("doc_id", F.col("stop").cast("long").alias("n_bytes"), "sha256")
     return sizes.join(changed, "doc_id", "left").select(
         "doc_id",
         "n_bytes",

@@ -7,6 +7,7 @@ numpy call covers the words or substrings of many documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 import numpy as np
@@ -22,12 +23,12 @@ _BASE = 0x9E3779B97F4A7C15
 _UNBASE = pow(_BASE, -1, 1 << 64)
 
 
-def store(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+def store(spark: SparkSession, table: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Write a table to the shared folder and read it back, which ends its lineage.
 
     The shuffle files of the write go with its end, as nothing reads them again.
     """
-    path, setting = fresh_dir(spark, name), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    path, setting = path or fresh_dir(spark, name), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(setting)
     spark.conf.set(setting, "true")
     try:
@@ -37,6 +38,15 @@ def store(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+@contextmanager
+def passing(spark: SparkSession, table: DataFrame, name: str) -> Iterator[DataFrame]:
+    """A stored table that is removed when the block ends; what was made from it must be stored by then."""
+    path = fresh_dir(spark, name)
+    yield store(spark, table, name, path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Runs of texts of about ``limit`` bytes: (first row, end row, bytes, text bounds).
 
