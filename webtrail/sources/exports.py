@@ -19,9 +19,10 @@ from pyspark.sql import types as T
 
 from webtrail.sources.schemas import GA3_SESSIONS, GA4_EVENTS
 
-#: File names of the four export tables inside an export folder.
+#: File names of the five export tables inside an export folder.
 GA4_DAILY = "ga4_events"
 GA4_INTRADAY = "ga4_events_intraday"
+GA4_TRAFFIC = "ga4_events_traffic"
 GA3_DAILY = "ga3_sessions"
 GA3_INTRADAY = "ga3_sessions_intraday"
 
@@ -55,6 +56,13 @@ def ga4_intraday(spark: SparkSession, export_dir: str) -> DataFrame:
     return read_ga4_events(spark, table_path(export_dir, GA4_INTRADAY))
 
 
+def ga4_traffic(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The traffic fields of the daily GA4 events, without the columns that describe the visit itself."""
+    names = ("event_date", "event_timestamp", "user_pseudo_id", "event_name", "event_params", "table_suffix")
+    schema = T.StructType([GA4_EVENTS[name] for name in names])
+    return _read_all(spark, schema, (table_path(export_dir, GA4_TRAFFIC),))
+
+
 def ga4_all(spark: SparkSession, export_dir: str) -> DataFrame:
     """Daily and intraday GA4 exports read as one export."""
     return read_ga4_events(
