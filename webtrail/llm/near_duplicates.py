@@ -22,7 +22,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webtrail.llm.components import connected_components
@@ -125,30 +125,59 @@ def prefix_postings(signatures: DataFrame, coordinates: int, matches: int) -> Da
     )
 
 
-def candidate_pairs(postings: DataFrame, signatures: DataFrame, parts: DataFrame, matches: int, percent: int, hubs: int) -> DataFrame:
-    """Pairs (a, b) of different components whose signatures agree in at least ``matches`` coordinates.
+def _named(postings: DataFrame, parts: DataFrame) -> DataFrame:
+    """The postings with the component that each document belongs to so far."""
+    return postings.join(parts, F.col("doc_id") == F.col("node"), "left").select("doc_id", "term", "weight", F.coalesce("component", "doc_id").alias("part"))
 
-    Each document of a posting list is paired with the ``hubs`` members of the
-    highest weight.  Lists of up to that length thus give all their pairs, and a
-    longer one, which a large family of copies makes, never the square of its length.
+
+def _plausible(percent: int) -> Column:
+    """Whether set sizes and single bits of two documents a and b allow a similarity of ``percent``."""
+    # The smaller set is the most that two sets can share.
+    near_size = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    # Single bits also agree by chance in half of the coordinates that differ.
+    differ = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(_BITS // 64)), F.lit(0))
+    return near_size & (differ <= _BITS - match_threshold(_BITS, (1 + percent / 100) / 2))
+
+
+def central_pairs(postings: DataFrame, parts: DataFrame, hubs: int) -> DataFrame:
+    """Pairs (a, b) of different components: each document of a posting list with its ``hubs`` members of the highest weight.
+
+    Lists of up to that length thus give all their pairs, and a longer one, which
+    a large family of copies makes, never the square of its length.
     """
     central = Window.partitionBy("term").orderBy(F.desc("weight"), "doc_id")
-    named = postings.join(parts, F.col("doc_id") == F.col("node"), "left").select("doc_id", "term", "weight", F.coalesce("component", "doc_id").alias("part"))
+    named = _named(postings, parts)
     hub = named.withColumn("rank", F.row_number().over(central)).where(F.col("rank") <= hubs).select("term", F.col("doc_id").alias("b"), F.col("part").alias("part_b"))
-    pairs = (
-        named.withColumnRenamed("doc_id", "a")
-        .join(hub, (named.term == hub.term) & (F.col("part") != F.col("part_b")))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
+    pairs = named.withColumnRenamed("doc_id", "a").join(hub, (named.term == hub.term) & (F.col("part") != F.col("part_b")))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def remaining_pairs(postings: DataFrame, signatures: DataFrame, parts: DataFrame, percent: int, hubs: int) -> DataFrame:
+    """The plausible pairs (a, b) of different components that ``central_pairs`` leaves out in lists longer than ``hubs``.
+
+    Most of a long list is one component by then.  Only the documents outside it
+    are compared, with the whole list, and lists without any are skipped.
+    """
+    named = _named(postings, parts)
+    largest = (
+        named.groupBy("term", "part")
+        .agg(F.count("*").alias("size"))
+        .groupBy("term")
+        .agg(F.sum("size").alias("length"), F.max(F.struct("size", "part")).alias("largest"))
+        .where((F.col("length") > hubs) & (F.col("length") > F.col("largest.size")))
+        .select("term", F.col("largest.part").alias("main"))
     )
+    long = named.join(largest, "term").join(signatures.select("doc_id", "n_shingles", "bits"), "doc_id")
+    side = lambda rows, name: rows.select("term", F.col("doc_id").alias(name), F.col("part").alias(f"part_{name}"), F.col("n_shingles").alias(f"size_{name}"), F.col("bits").alias(f"bits_{name}"))
+    pairs = side(long.where("part <> main"), "a").join(side(long, "b"), "term").where((F.col("part_a") != F.col("part_b")) & _plausible(percent))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def matching(pairs: DataFrame, signatures: DataFrame, matches: int, percent: int) -> DataFrame:
+    """The pairs whose signatures agree in at least ``matches`` coordinates."""
     side = lambda name: signatures.select(F.col("doc_id").alias(name), F.col("signature").alias(f"of_{name}"), F.col("bits").alias(f"bits_{name}"), F.col("n_shingles").alias(f"size_{name}"))
     agree = F.size(F.filter(F.zip_with("of_a", "of_b", lambda x, y: x == y), lambda same: same))
-    # The smaller set is the most that two sets can share.
-    near_size = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-    # Single bits also agree by chance in half of the coordinates that differ.
-    differ = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(_BITS // 64)), F.lit(0))
-    near_bits = differ <= _BITS - match_threshold(_BITS, (1 + percent / 100) / 2)
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(near_size & near_bits & (agree >= matches)).select("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(_plausible(percent) & (agree >= matches)).select("a", "b")
 
 
 def confirmed(spark: SparkSession, docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -178,7 +207,8 @@ def near_duplicates(
 
     Candidates are searched once per entry of ``hubs``: the first search joins
     most of each family of copies, the next ones compare only what is still
-    apart, with more members of each posting list.
+    apart, with more members of each posting list.  A last search compares
+    what these left out, so no pair is lost in a long list.
     """
     found = store(spark, sketches(docs, words, coordinates), "sketches")
     classes = found.where("n_shingles > 0 and doc_id is not null").groupBy("key_a", "key_b").agg(F.min("doc_id").alias("first"))
@@ -187,8 +217,9 @@ def near_duplicates(
     matches = match_threshold(coordinates, percent / 100)
     postings = store(spark, prefix_postings(signatures, coordinates, matches), "postings")
     parts = spark.createDataFrame([], "node long, component long")
-    for members in hubs:
-        pairs = store(spark, candidate_pairs(postings, signatures, parts, matches, percent, members), "pairs")
+    for members in (*hubs, None):
+        found_pairs = central_pairs(postings, parts, members) if members else remaining_pairs(postings, signatures, parts, percent, max(hubs))
+        pairs = store(spark, matching(found_pairs, signatures, matches, percent), "pairs")
         links = confirmed(spark, docs, pairs, words, percent)
         parts = connected_components(spark, links.union(parts.select("node", "component")))
     member = member.join(parts, F.col("first") == F.col("node"), "left").select("doc_id", F.coalesce("component", "first").alias("component_id"))
