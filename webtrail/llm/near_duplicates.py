@@ -10,14 +10,16 @@ terms are found like overlapping sets in an inverted index:
 * skipping: the long posting lists outside the prefixes are never merged; the
   remaining agreements of a candidate pair are counted on the two signatures.
 
-One bit of each of 256 further coordinates then sorts out most of the pairs that
-match by chance, as the full sets are much larger than these bits.
+One bit of the smallest shingle hash in each of 256 hash ranges then sorts out
+most of the pairs that match by chance, as the full sets are much larger than
+these bits.
 
 Pairs above the match threshold are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
 
+from functools import cache
 from math import comb
 
 import numpy as np
@@ -31,17 +33,18 @@ from webtrail.llm.textbytes import Substrings, blocks, byte_class, list_array, m
 #: Words are runs of anything but ASCII white space; letters A-Z count as a-z.
 _WORD = ~byte_class((0x20, 0x20), (0x09, 0x0D))
 
-#: Coordinates of which only one bit is kept.
-_BITS = 256
+#: Ranges of shingle hashes of whose smallest member one bit is kept.
+_RANGES = 256
 
 
+@cache
 def match_threshold(coordinates: int, similarity: float, miss: float = 1e-5) -> int:
     """Signature matches that a pair of this similarity falls short of with probability ``miss`` at most."""
     below = 0.0
     for matches in range(coordinates + 1):
         below += comb(coordinates, matches) * similarity**matches * (1 - similarity) ** (coordinates - matches)
         if below > miss:
-            return max(1, matches)
+            return matches
     return coordinates
 
 
@@ -63,11 +66,11 @@ def _shingles(data: np.ndarray, bounds: np.ndarray, words: int) -> tuple[np.ndar
 
 
 def sketches(docs: DataFrame, words: int, coordinates: int) -> DataFrame:
-    """Per document: shingle count, a 128-bit key of its shingle set, its MinHash signature and the bits of further coordinates.
+    """Per document: shingle count, a 128-bit key of its shingle set, its MinHash signature and the bits of its hash ranges.
 
-    Documents without words have an empty signature.
+    The second half of the bits says which ranges hold any shingle.  Documents without words have an empty signature.
     """
-    seeds = np.random.default_rng(7).integers(1, 1 << 63, (coordinates + _BITS, 2), dtype=np.uint64)
+    seeds = np.random.default_rng(7).integers(1, 1 << 63, (coordinates, 2), dtype=np.uint64)
 
     def sketch(batches):
         for batch in batches:
@@ -76,15 +79,21 @@ def sketches(docs: DataFrame, words: int, coordinates: int) -> DataFrame:
                 full = sizes > 0
                 at = (np.cumsum(sizes) - sizes)[full]
                 keys = np.zeros((2, len(sizes)), np.uint64)
-                signature = np.zeros((len(at), coordinates + _BITS), np.int32)
+                signature = np.zeros((len(at), coordinates), np.int32)
                 if len(at):
                     for key, salt in zip(keys, (0x1234567, 0x89ABCDEF), strict=True):
                         key[full] = np.add.reduceat(mixed(flat ^ np.uint64(salt)), at)
                     for i, (flip, factor) in enumerate(seeds):
                         signature[:, i] = np.minimum.reduceat(((flat ^ flip) * (factor | np.uint64(1))) >> np.uint64(32), at).astype(np.uint32).view(np.int32)
-                lists = list_array(signature[:, :coordinates].ravel(), np.where(full, coordinates, 0), pa.int32())
-                bits = np.packbits(signature[:, coordinates:] & 1, axis=1).view(np.int64)
-                bits = list_array(bits.ravel(), np.where(full, _BITS // 64, 0), pa.int64())
+                # Each set is sorted, so the first hash of a range is its smallest.
+                place = np.repeat(np.arange(len(at)), sizes[full]) * _RANGES + (flat >> np.uint64(56)).astype(np.int64)
+                least = np.flatnonzero(np.diff(place, prepend=-1))
+                ranges = np.zeros((2, len(at), _RANGES), bool)
+                ranges[0].ravel()[place[least]] = flat[least] & np.uint64(1)
+                ranges[1].ravel()[place[least]] = True
+                lists = list_array(signature.ravel(), np.where(full, coordinates, 0), pa.int32())
+                bits = np.packbits(np.concatenate(ranges, axis=1), axis=1).view(np.int64)
+                bits = list_array(bits.ravel(), np.where(full, 2 * _RANGES // 64, 0), pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array(sizes), *(pa.array(k.view(np.int64)) for k in keys), lists, bits],
                     ["doc_id", "n_shingles", "key_a", "key_b", "signature", "bits"],
@@ -134,9 +143,15 @@ def _plausible(percent: int) -> Column:
     """Whether set sizes and single bits of two documents a and b allow a similarity of ``percent``."""
     # The smaller set is the most that two sets can share.
     near_size = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-    # Single bits also agree by chance in half of the coordinates that differ.
-    differ = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(_BITS // 64)), F.lit(0))
-    return near_size & (differ <= _BITS - match_threshold(_BITS, (1 + percent / 100) / 2))
+    half = _RANGES // 64
+    shared = [F.col("bits_a")[half + i].bitwiseAND(F.col("bits_b")[half + i]) for i in range(half)]
+    differ = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i]).bitwiseAND(both)) for i, both in enumerate(shared)), F.lit(0))
+    # Each range that differs holds a shingle of only one set, and similar sets have few of those.
+    lone = sum((F.bit_count(F.col("bits_a")[half + i].bitwiseXOR(F.col("bits_b")[half + i])) for i in range(half)), F.lit(0))
+    near_ranges = (100 + percent) * (lone + differ) <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
+    # Single bits also agree by chance in half of the ranges that differ.
+    most = F.array(*(F.lit(n - match_threshold(n, (1 + percent / 100) / 2)) for n in range(_RANGES + 1)))
+    return near_size & near_ranges & (differ <= most[sum((F.bit_count(both) for both in shared), F.lit(0))])
 
 
 def central_pairs(postings: DataFrame, parts: DataFrame, hubs: int) -> DataFrame:
@@ -214,7 +229,7 @@ def near_duplicates(
     classes = found.where("n_shingles > 0 and doc_id is not null").groupBy("key_a", "key_b").agg(F.min("doc_id").alias("first"))
     member = found.where("n_shingles > 0").select("doc_id", "key_a", "key_b").join(classes, ["key_a", "key_b"]).select("doc_id", "first").distinct()
     signatures = store(spark, found.select("doc_id", "n_shingles", "signature", "bits").join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "signatures")
-    matches = match_threshold(coordinates, percent / 100)
+    matches = max(1, match_threshold(coordinates, percent / 100))
     postings = store(spark, prefix_postings(signatures, coordinates, matches), "postings")
     parts = spark.createDataFrame([], "node long, component long")
     for members in (*hubs, None):
