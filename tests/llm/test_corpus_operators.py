@@ -108,6 +108,14 @@ def test_contamination(spark, docs, texts):
     assert {r.doc_id: (r.n_words, r.n_hit, r.items_sha256, r.contaminated) for r in got.collect()} == expected
 
 
+def test_contamination_counts_edited_passages_without_an_exact_window(spark):
+    passage = prose(20, random.Random(5)).split()
+    edited = " ".join([*passage[:10], "edited", *passage[11:]])
+    docs = [(1, edited), (2, " ".join(passage[6:])), (3, " ".join(passage[6:])), (4, prose(30, random.Random(6)))]
+    got = contamination(spark, spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string"))
+    assert {r.doc_id: (r.n_hit, r.n_near_items) for r in got.collect()} == {1: (0, 1), 2: (14, 1), 3: (14, 1), 4: (0, 0)}
+
+
 def test_packing_holds_every_token_once(spark, docs, texts):
     from tokenizers import Tokenizer
 

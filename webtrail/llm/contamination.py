@@ -175,7 +175,7 @@ def contamination(spark: SparkSession, docs: DataFrame, items: DataFrame, window
     near = proximity_matches(runs).groupBy("doc_id").agg(F.count("*").alias("n_near_items"))
     zero = lambda name: F.coalesce(name, F.lit(0)).alias(name)
     return (
-        totals.join(hits.join(names, "doc_id").join(near, "doc_id", "left"), "doc_id", "left")
+        totals.join(hits, "doc_id", "left").join(names, "doc_id", "left").join(near, "doc_id", "left")
         .select("doc_id", "n_words", zero("n_hit"), zero("n_items"), F.sha2(F.coalesce("items", F.lit("")), 256).alias("items_sha256"), zero("n_near_items"))
         .select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", F.expr(f"n_hit > 0 and 100 * n_hit >= {percent} * n_words").alias("contaminated"), "n_near_items")
     )
