@@ -116,6 +116,18 @@ def test_contamination_counts_edited_passages_without_an_exact_window(spark):
     assert {r.doc_id: (r.n_hit, r.n_near_items) for r in got.collect()} == {1: (0, 1), 2: (14, 1), 3: (14, 1), 4: (0, 0)}
 
 
+def test_contamination_finds_edited_passages_whatever_word_is_edited(spark):
+    rng = random.Random(7)
+    passage = rng.sample(WORDS, 20)
+    change = lambda *places: [f"edited{i}" if i in places else word for i, word in enumerate(passage)]
+    inserted, repeated = [*passage[:9], "more", *passage[9:]], [*passage[:10], "then", *passage[:10]]
+    texts = [change(10), change(3, 7, 11, 15), change(2, 5, 8, 11, 14, 17), [*inserted[:4], *inserted[5:]], passage[:12], repeated]
+    docs = [(i, " ".join([*rng.sample(WORDS, 9), "before", *text, "after"])) for i, text in enumerate(texts)]
+    for doc in docs:  # each alone, so that no other document posts the edited words
+        got = contamination(spark, spark.createDataFrame([doc], "doc_id long, text string"), spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string"))
+        assert [(r.n_hit, r.n_near_items) for r in got.collect()] == [(0, int(doc[0] in (0, 1, 3)))], doc
+
+
 def test_packing_holds_every_token_once(spark, docs, texts):
     from tokenizers import Tokenizer
 

@@ -2,8 +2,10 @@
 
 The index stores postings (term, doc_id, position).  A benchmark window can only
 occur where its rarest term does, so each window looks up that term alone; the
-posting's position minus the term's offset is where the item would start.  The
-other terms' offset-adjusted postings are then intersected at those starts.
+posting's position minus the term's offset is where the item would start.  An
+edited copy may hold no whole window, so postings also carry the phrase that
+begins at them, and phrases shared with an item give its further starts.  The
+other terms' offset-adjusted postings are then intersected at all those starts.
 """
 
 from __future__ import annotations
@@ -19,8 +21,8 @@ from webtrail.llm.textbytes import Substrings, blocks, byte_class, mixed, store,
 _WORD = byte_class((ord("0"), ord("9")), (ord("A"), ord("Z")), (ord("a"), ord("z")), (0x80, 0xFF))
 #: Size of the filter of benchmark word pairs: 2**23 bits, one megabyte whatever the benchmark's size.
 _FILTER_BITS = 23
-#: Shortest run of benchmark word pairs that is indexed, in words.
-_RUN = 4
+#: Words in a phrase, the shortest run that counts towards an edited passage and is indexed.
+_RUN = 3
 
 
 def _terms(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,8 +39,16 @@ def _word_slots(terms: np.ndarray) -> np.ndarray:
     return mixed(~terms) >> np.uint64(64 - _FILTER_BITS)
 
 
+def _phrases(terms: np.ndarray) -> np.ndarray:
+    """Hashes of each term with the ones after it, ``_RUN`` in all; the last terms have none of their own."""
+    found = terms.copy()
+    for ahead in range(1, _RUN):
+        found[:-ahead] = mixed(found[:-ahead] * np.uint64(3) + terms[ahead:])
+    return found.view(np.int64)
+
+
 def benchmark_terms(items: DataFrame) -> DataFrame:
-    """(item, item_id, n, offset, term, slot) of every benchmark word; ``item`` tells repeated ids apart."""
+    """(item, item_id, n, offset, term, slot, phrase) of every benchmark word; ``item`` tells repeated ids apart."""
 
     def split(batches):
         for batch in batches:
@@ -53,12 +63,13 @@ def benchmark_terms(items: DataFrame) -> DataFrame:
                 last = (offset == np.repeat(count, count) - 1) & ~alone
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(np.repeat(count, count).astype(np.int32)),
-                     pa.array(offset.astype(np.int32)), pa.array(terms.view(np.int64)), pa.array(slots, mask=last)],
-                    ["item", "item_id", "n", "offset", "term", "slot"],
+                     pa.array(offset.astype(np.int32)), pa.array(terms.view(np.int64)), pa.array(slots, mask=last),
+                     pa.array(_phrases(terms), mask=offset + _RUN > np.repeat(count, count))],
+                    ["item", "item_id", "n", "offset", "term", "slot", "phrase"],
                 )
 
     named = items.selectExpr("cast(item_id as string) item_id", "text").distinct().selectExpr("xxhash64(item_id, text) item", "item_id", "text")
-    return named.mapInArrow(split, "item long, item_id string, n int, offset int, term long, slot long")
+    return named.mapInArrow(split, "item long, item_id string, n int, offset int, term long, slot long, phrase long")
 
 
 def pair_filter(terms: DataFrame) -> tuple[np.ndarray, int]:
@@ -71,7 +82,7 @@ def pair_filter(terms: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def positional_index(spark: SparkSession, docs: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Postings (term, doc_id, position) of the documents, and (doc_id, n_words).
+    """Postings (term, doc_id, position, phrase) of the documents, and (doc_id, n_words).
 
     Only runs of words whose neighbours are also neighbours in the benchmark are
     posted: no other word can be part of a shared passage.
@@ -96,15 +107,17 @@ def positional_index(spark: SparkSession, docs: DataFrame, terms: DataFrame) ->
                 if shortest == 1:
                     keep |= known[_word_slots(terms)]
                 at = np.flatnonzero(keep)
+                left = np.repeat(begins + length, length)[at] - at  # words from each one to the end of its run
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(np.append(row[at], np.arange(a, b)))),
                      pa.array(np.append(terms.view(np.int64)[at], np.zeros(b - a, np.int64))),
                      pa.array(np.append((at - first[:-1][row[at] - a]), count).astype(np.int32)),
+                     pa.array(np.append(_phrases(terms)[at], np.zeros(b - a, np.int64)), mask=np.append(left < _RUN, np.ones(b - a, bool))),
                      pa.array(np.append(np.zeros(len(at), bool), np.ones(b - a, bool)))],
-                    ["doc_id", "term", "position", "total"],
+                    ["doc_id", "term", "position", "phrase", "total"],
                 )
 
-    rows = store(spark, docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(post, "doc_id long, term long, position int, total boolean"), "postings")
+    rows = store(spark, docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(post, "doc_id long, term long, position int, phrase long, total boolean"), "postings")
     return rows.where("not total").drop("total"), rows.where("total").select("doc_id", F.col("position").cast("long").alias("n_words"))
 
 
@@ -125,9 +138,20 @@ def matched_runs(index: DataFrame, terms: DataFrame, window: int) -> DataFrame:
         .select("item", "rarest.offset", "rarest.term")
         .distinct()
     )
-    starts = rarest.join(index, "term").select("doc_id", "item", (F.col("position") - F.col("offset")).alias("shift")).distinct()
+    shift = (F.col("position") - F.col("offset")).alias("shift")
+    starts = rarest.join(index, "term").select("doc_id", "item", shift)
+    # A run holds at most _RUN words for each of its phrases, so with fewer phrases no runs add up to a window.
+    edited = (
+        terms.where("phrase is not null").select("item", "offset", "phrase", need.alias("need"))
+        .join(index.where("phrase is not null"), "phrase")
+        .select("doc_id", "item", "need", shift)
+        .groupBy("doc_id", "item", "need")
+        .agg(F.count("*").alias("phrases"), F.collect_set("shift").alias("shifts"))
+        .where(F.col("phrases") * _RUN >= F.col("need"))
+        .select("doc_id", "item", F.explode("shifts").alias("shift"))
+    )
     found = (
-        starts.join(terms.select("item", "item_id", "n", "offset", "term"), "item")
+        starts.union(edited).distinct().join(terms.select("item", "item_id", "n", "offset", "term"), "item")
         .withColumn("position", F.col("shift") + F.col("offset"))
         .join(index, ["doc_id", "position", "term"])
     )
@@ -142,15 +166,24 @@ def matched_runs(index: DataFrame, terms: DataFrame, window: int) -> DataFrame:
 
 def proximity_matches(runs: DataFrame, slop: int = 5) -> DataFrame:
     """(doc_id, item) where runs up to ``slop`` words apart add up to a window: edited copies of a passage."""
-    order = Window.partitionBy("doc_id", "item").orderBy("start", "shift")
+    shifts = Window.partitionBy("doc_id", "item").orderBy("shift")
+    order = Window.partitionBy("doc_id", "item", "band").orderBy("start", F.desc("words"), "shift")
+    end = F.col("start") + F.col("words")
+    reach = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.col("start") - F.lag(F.col("start") + F.col("words")).over(order)
     near = apart.between(-slop, slop) & (F.abs(F.col("shift") - F.lag("shift").over(order)) <= slop)
     return (
-        runs.where("words >= 3")
+        runs.where(F.col("words") >= _RUN)
+        # Runs from quite another place of the item neither join nor part the ones of a passage.
+        .withColumn("far", F.when(F.col("shift") - F.lag("shift").over(shifts) <= slop, 0).otherwise(1))
+        .withColumn("band", F.sum("far").over(shifts))
+        # Document words in several runs count once.
+        .withColumn("added", end - F.greatest("start", reach))
+        .where("added > 0")
         .withColumn("new", F.when(near, 0).otherwise(1))
         .withColumn("chain", F.sum("new").over(order))
-        .groupBy("doc_id", "item", "chain")
-        .agg(F.sum("words").alias("words"), F.max("words").alias("longest"), F.first("need").alias("need"))
+        .groupBy("doc_id", "item", "band", "chain")
+        .agg(F.sum("added").alias("words"), F.first("need").alias("need"))
         .where("words >= need")
         .select("doc_id", "item")
         .distinct()
