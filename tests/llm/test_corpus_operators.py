@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from webtrail.llm.code_search import nearest_codes, sign_code
 from webtrail.llm.contamination import contamination
 from webtrail.llm.language import identify_languages
-from webtrail.llm.main_text import extract_main_text, main_text, trained_tree
+from webtrail.llm.main_text import extract_main_text, main_text, text_blocks, trained_tree
 from webtrail.llm.near_duplicates import near_duplicates
 from webtrail.llm.packing import Packer, pack_documents
 from webtrail.llm.quality import score_quality
@@ -207,3 +207,27 @@ def test_main_text(spark):
     assert main_text(page, trained_tree()) == f"A & B\n{long}\nShort one."
     pages = spark.createDataFrame([(1, None, page), (2, "u", None), (3, "u", "<p")], "page_id long, url string, html string")
     assert {r.page_id: r.n_chars > 20 for r in extract_main_text(pages).collect()} == {1: True, 2: False, 3: False}
+
+
+@pytest.mark.parametrize(
+    "before",
+    [
+        "<input type=checkbox id=nav-toggle>",
+        "<hr class=related>",
+        "<div><img class=banner><link id=social><source class=ads></div>",
+        "<p class=share>Share this",
+        "<ul><li>One<li class=share>Two</ul>",
+        "<table><tr><td class=sidebar>Links<tr><td>Cell</table>",
+    ],
+)
+def test_main_text_after_elements_without_end_tag(before):
+    text = prose(40, random.Random(8))
+    page = f"<html><head><title>Title</title><body><div>{before}<div><p>{text}<p>{text}</div></div></body></html>"
+    assert main_text(page, trained_tree()).endswith(f"{text}\n{text}")
+
+
+def test_furniture_ends_with_the_item_or_cell_that_follows():
+    places = lambda page: [(block.text, block.place) for block in text_blocks(page)]
+    assert places("<ul><li class=share>a<ul><li>b</ul>c<li>d</ul>e") == [("a", -1), ("b", -1), ("c", -1), ("d", 0), ("e", 0)]
+    assert places("<table><td class=menu><p>a<table><td>b</table><td>c<tr><td>d</table>") == [("a", -1), ("b", -1), ("c", 0), ("d", 0)]
+    assert places("<dl><dt class=promo>a<dd>b</dl><div class=ads><p>c<p>d</div><p>e") == [("a", -1), ("b", 0), ("c", -1), ("d", -1), ("e", 0)]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -81,9 +82,27 @@ LABELLED_BLOCKS = """
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|textarea|select|button|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/a-z][^>]*>", re.I | re.S)
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-_FURNITURE = frozenset("nav footer aside form menu dialog head".split())
+_FURNITURE = frozenset("nav footer aside form menu dialog".split())
 _NAMED = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])", re.I)
 _HEADING = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements without content, which have no end tag.
+_VOID = frozenset("area base basefont bgsound br col embed frame hr img input keygen link meta param source track wbr".split())
+#: Tags that end an open paragraph, and elements whose content ends nothing outside them.
+_ENDS_P = _HEADING | frozenset("address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form header hgroup hr li listing main menu nav ol p plaintext pre search section summary table ul xmp".split())
+_SCOPE = frozenset("applet caption marquee object table td th".split())
+_ITEM_SCOPE = (_ENDS_P | _SCOPE) - {"address", "div", "p"}
+_ROW = frozenset("caption colgroup td th tr".split())
+_ROWS = _ROW | {"tbody", "tfoot", "thead"}
+_TABLE = frozenset(["table"])
+#: Open elements that a start tag ends when their own end tag was left out, and where the search for them stops.
+_IMPLIED = {
+    "li": (frozenset(["li"]), _ITEM_SCOPE),
+    **dict.fromkeys(["dd", "dt"], (frozenset(["dd", "dt"]), _ITEM_SCOPE)),
+    **dict.fromkeys(["td", "th"], (frozenset(["td", "th"]), _TABLE)),
+    "tr": (_ROW, _TABLE),
+    **dict.fromkeys(["tbody", "tfoot", "thead"], (_ROWS, _TABLE)),
+}
+_PARAGRAPH = frozenset(["p"]), _SCOPE
 
 
 @dataclass
@@ -105,7 +124,8 @@ def text_blocks(page: str) -> list[Block]:
     """
     blocks: list[Block] = []
     parts: list[str] = []
-    inside: list[list] = []  # enclosing elements of a known kind: name, kind, open elements of that name
+    inside: list[tuple] = [("", 0, False)]  # open elements: name, place of their text, whether in an article
+    opened: Counter[str] = Counter()
     linked, anchor, heading, at = 0, False, False, 0
 
     def close() -> None:
@@ -113,11 +133,27 @@ def text_blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             words = text.count(" ") + 1
-            kinds = [kind for _, kind, _ in inside]
-            blocks.append(Block(text, words, min(linked / words, 1.0), heading, -1 if -1 in kinds else max(kinds, default=0)))
+            blocks.append(Block(text, words, min(linked / words, 1.0), heading, inside[-1][1]))
         parts.clear()
         linked = 0
 
+    def end(names: frozenset[str], scope: frozenset[str]) -> None:
+        """End the outermost open element of these names that is met before one of ``scope``."""
+        if not any(opened[name] for name in names):
+            return
+        found = None
+        for i in range(len(inside) - 1, 0, -1):
+            if inside[i][0] in names:
+                found = i
+            elif inside[i][0] in scope:
+                break
+        if found:
+            leave(found)
+
+    def leave(i: int) -> None:
+        opened.subtract(name for name, _, _ in inside[i:])
+        del inside[i:]
+
     for tag in _TAG.finditer(page):
         if tag.start() > at:
             text = page[at : tag.start()]
@@ -137,23 +173,22 @@ def text_blocks(page: str) -> list[Block]:
         if name in _HEADING:
             heading = not tag[2]
         if tag[2]:
-            for i in range(len(inside) - 1, -1, -1):
-                if inside[i][0] == name:
-                    inside[i][2] -= 1
-                    if not inside[i][2]:
-                        del inside[i:]
-                    break
+            if opened[name]:
+                leave(next(i for i in range(len(inside) - 1, 0, -1) if inside[i][0] == name))
+            continue
+        if name in _IMPLIED:
+            end(*_IMPLIED[name])
+        if name in _ENDS_P:
+            end(*_PARAGRAPH)
+        if name in _VOID:
             continue
-        article = any(kind == 1 for _, kind, _ in inside)
-        if name in _FURNITURE or (name == "header" and not article) or (name not in ("html", "body", "article", "main") and "=" in tag[4] and _NAMED.search(tag[4])):
-            inside.append([name, -1, 1])
+        _, place, article = inside[-1]
+        if name in _FURNITURE or (name == "header" and not article) or (name not in ("html", "head", "body", "article", "main") and "=" in tag[4] and _NAMED.search(tag[4])):
+            place = -1
         elif name in ("article", "main"):
-            inside.append([name, 1, 1])
-        else:
-            for element in reversed(inside):
-                if element[0] == name:
-                    element[2] += 1
-                    break
+            place, article = place or 1, True
+        inside.append((name, place, article))
+        opened[name] += 1
     if at < len(page):
         parts.append(page[at:])
     close()
