@@ -89,6 +89,12 @@ def test_repeated_text(spark, docs, texts, empty):
     assert remove_repeats(spark, empty).count() == 0
 
 
+def test_text_that_repeats_only_within_itself(spark):
+    for text in ("x" * 3000, "ab" * 700):
+        got = remove_repeats(spark, spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+        assert (got.n_removed, got.n_spans) == (len(text), 1)
+
+
 def test_contamination(spark, docs, texts):
     items = [(1, " ".join(texts[8].split()[20:50])), (2, "Zwei wörter"), (2, "Zwei wörter"), (3, None), (4, "word"), (5, prose(20))]
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))

@@ -99,11 +99,12 @@ def _only(spark: SparkSession, docs: DataFrame, wanted: DataFrame, bits: int = 2
 def repeated_starts(spark: SparkSession, docs: DataFrame, cells: DataFrame, length: int) -> DataFrame:
     """(doc_id, start, stop): runs of positions at which a string of ``length`` bytes starts that also starts elsewhere.
 
-    ``cells`` are those that share their first bucket with another one.
+    ``cells`` are those that share their first bucket with another one, and all of bucket 0.
     """
     buckets = store(spark, cells.groupBy("bucket", "refined").agg(F.count("*").alias("size"), F.min(F.struct("doc_id", "start", "stop")).alias("one")), "buckets")
-    # A bucket that refining leaves whole is settled: its cells are all equal.
-    split = buckets.groupBy("bucket").agg(F.count("*").alias("parts")).where("parts > 1").select("bucket")
+    # A bucket that refining leaves whole is settled: its cells are all equal.  Only cells
+    # without a sampled q-gram, which are in bucket 0, can repeat within themselves.
+    split = buckets.groupBy("bucket").agg(F.count("*").alias("parts")).where("parts > 1 or bucket = 0").select("bucket")
     picked = buckets.join(split, "bucket").select("refined", "size", "one.*")
     picked = store(spark, picked.groupBy("doc_id").agg(F.collect_list(F.struct("refined", "size", "start", "stop")).alias("cells")), "split")
 
@@ -150,7 +151,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 400) -> D
     with passing(spark, start_cells(docs, length), "starts") as found:
         sizes = store(spark, found.where("bucket is null").select("doc_id", F.col("stop").cast("long").alias("n_bytes"), "sha256"), "sizes")
         cells = found.where("bucket is not null").drop("sha256")
-        shared = cells.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
+        shared = cells.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1 or bucket = 0").select("bucket")
         cells = store(spark, cells.join(shared, "bucket"), "cells")
     runs = repeated_starts(spark, docs, cells, length)
     runs = store(spark, runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("runs")), "runs")
