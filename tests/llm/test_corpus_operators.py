@@ -176,6 +176,12 @@ def test_nearest_codes(spark):
         assert found[query] == sorted((sum(a != b for a, b in zip(bits[query], v, strict=True)), i) for i, v in bits.items() if i != query)[:5]
 
 
+def test_nearest_codes_of_a_small_table(spark):
+    codes = spark.createDataFrame([(1, 0), (2, 7), (3, -1)], "id long, code long")
+    got = nearest_codes(spark, codes, codes.where("id = 1"))
+    assert [tuple(row) for row in got.orderBy("rank").collect()] == [(1, 1, 2, 3), (1, 2, 3, 64)]
+
+
 def test_languages_and_odd_texts(spark, docs, empty):
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "ein"]}
     rows = [(i, " ".join("".join(RNG.choices(parts[g], k=3)) for _ in range(12)), g) for i, g in enumerate(["aa", "bb"] * 60)]

@@ -65,7 +65,8 @@ def nearest_codes(spark: SparkSession, codes: DataFrame, queries: DataFrame, k:
         best = store(spark, best, "nearest")
         covered = SEGMENTS * (radius + 1) - 1
         done = best.where(F.col("distance") <= covered).groupBy("query").agg(F.sum(F.size("ids")).alias("ids")).where(F.col("ids") >= keep)
-        finished.append(best.join(done, "query", "left_semi" if radius < SEGMENT_BITS else "left").select(*found.columns))
+        # The last radius covers all codes, so queries with fewer neighbours end there too.
+        finished.append(best.join(done, "query", "left_semi").select(*found.columns) if radius < SEGMENT_BITS else best)
         active = store(spark, active.join(done, "query", "left_anti"), "active")
         if active.isEmpty():
             break
