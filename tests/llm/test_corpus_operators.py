@@ -17,7 +17,7 @@ from webtrail.llm.contamination import contamination
 from webtrail.llm.language import identify_languages
 from webtrail.llm.main_text import extract_main_text, main_text, text_blocks, trained_tree
 from webtrail.llm.near_duplicates import near_duplicates
-from webtrail.llm.packing import Packer, pack_documents
+from webtrail.llm.packing import Packer, WordIds, pack_documents
 from webtrail.llm.quality import score_quality
 from webtrail.llm.repeated_text import remove_repeats
 from webtrail.llm.toxicity import FuzzyLexicon, score_toxicity
@@ -154,6 +154,15 @@ def test_packing_holds_every_token_once(spark, docs, texts):
     assert all(size == 256 or size & (size - 1) == 0 for size in sequences.values())
 
 
+def test_added_tokens_in_a_text_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    for text in ("One<|endoftext|>two", "<|startoftext|> Three\n<|endoftext|>", "<|ENDOFTEXT|> <|other|>"):
+        ids = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+        assert WordIds(path).text(text) == b"".join(i.to_bytes(4, "little") for i in ids), text
+
+
 def test_uncut_examples_keep_all_limits():
     packer = Packer(tokens=100, segments=4, loss_tokens=50, cut=False, window=20)
     examples = [(i, 0, RNG.randint(1, 60), RNG.randint(0, 30)) for i in range(200)]

@@ -30,7 +30,8 @@ class WordIds(dict):
     """Token ids of words as 32-bit integers in bytes, encoded when first asked for.
 
     The tokenizer never joins text across white space, so a text's ids are those
-    of its words in a row.  Words met again stay cached; ``limit`` bounds the
+    of its words in a row.  Texts that spell out a token added to the vocabulary,
+    such as an end mark, go through the whole tokenizer.  Words met again stay cached; ``limit`` bounds the
     words held, and the cache only saves time.
     """
 
@@ -39,7 +40,7 @@ class WordIds(dict):
         from tokenizers.pre_tokenizers import ByteLevel
 
         self._whole = Tokenizer.from_file(path)
-        self._whole.encode_special_tokens = True
+        self._added = [token.content for token in self._whole.get_added_tokens_decoder().values()]
         self._model, self._bytes = self._whole.model, ByteLevel(add_prefix_space=False, use_regex=False)
         self._limit, self._older = limit, {}
 
@@ -68,6 +69,8 @@ class WordIds(dict):
         return array("I", [token.id for token in self._model.tokenize(lower)]).tobytes()
 
     def text(self, text: str) -> bytes:
+        if any(token in text for token in self._added):
+            return array("I", self._whole.encode(text, add_special_tokens=False).ids).tobytes()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
