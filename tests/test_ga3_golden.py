@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixtures import GOLDEN_AS_OF, _hit, ga3_golden, ga3_session
+from webtrail.plans import loads
 from webtrail.plans.ga3_analysis import ga3_product_funnel
 from webtrail.plans.ga3_staging import ga3_list_interactions, ga3_products, ga3_transactions
 from webtrail.plans.loads import load_products, products_daily_runs, read_products
 from webtrail.sources.schemas import GA3_SESSIONS
-from webtrail.sources.tables import SchemaChangeError, read_table, stored_table, write_table
+from webtrail.sources.tables import SchemaChangeError, overwrite_partitions, read_table, stored_table, write_table
 
 AS_OF = dt.date(*GOLDEN_AS_OF)
 
@@ -205,6 +206,36 @@ def test_redelivered_shard_replaces_its_rows_whole(spark, scratch):
     assert sum(got.values()) == 3
 
 
+@pytest.mark.parametrize("first_runs", [0, 1])
+@pytest.mark.parametrize("next_day", [0, 1])
+def test_a_stopped_load_is_completed_by_the_next_run(spark, scratch, monkeypatch, first_runs, next_day):
+    # Made-up shards; the stopped run has stored only its two newest ones.
+    sessions = spark.createDataFrame([_dated(f"202401{d}", d, f"202401{d}") for d in range(10, 20)], ga3_golden(spark).schema)
+    target, as_of = f"{scratch}/stopped", dt.date(2024, 1, 18)
+    if first_runs:
+        load_products(spark, sessions, target, dt.date(2024, 1, 13))
+
+    def stop_midway(batch, path):
+        overwrite_partitions(batch.where("shard_date >= '2024-01-16'"), path, ["date", "shard_date"])
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(loads, "replace_product_partitions", stop_midway)
+        with pytest.raises(InterruptedError):
+            load_products(spark, sessions, target, as_of)
+    load_products(spark, sessions, target, as_of + dt.timedelta(days=next_day), days=8)
+    pages = sorted(row["page"] for row in read_products(spark, target).collect())
+    assert pages == [f"/s{d}" for d in range(10, 18 + next_day)]
+
+
+def test_products_are_stored_by_day(spark, scratch):
+    # Made-up sessions of two days in one shard.
+    sessions = spark.createDataFrame([_dated("20240110", 1, "20240110"), _dated("20240109", 2, "20240110")], ga3_golden(spark).schema)
+    load_products(spark, sessions, f"{scratch}/by_day", dt.date(2024, 1, 11))
+    files = read_products(spark, f"{scratch}/by_day").inputFiles()
+    assert {path.split("/by_day/")[1].rpartition("/")[0] for path in files} == {"date=2024-01-10/shard_date=2024-01-10", "date=2024-01-09/shard_date=2024-01-10"}
+
+
 def test_unreadable_table_is_an_error(spark, scratch):
     spark.range(1).selectExpr("'not parquet' value").write.text(scratch)
     with pytest.raises(Exception):

@@ -27,7 +27,7 @@ from webtrail.functions.values import micros_to_units, session_key, strip_query,
 from webtrail.operators.unnest import unnest_hit_products, unnest_hits
 from webtrail.session import DEFAULT_AS_OF, fresh_dir
 from webtrail.sources.exports import ga3_daily
-from webtrail.sources.tables import publish_view, read_table, replace_table, write_table
+from webtrail.sources.tables import publish_view, read_table, replace_table, write_day_partitioned, write_table
 
 #: Output columns of the product table, in order.
 PRODUCT_COLUMNS = [
@@ -46,13 +46,13 @@ PRODUCT_COLUMNS = [
     "eventAction",
 ]
 
-#: Hidden partition column of the stored product table: the day of the
-#: source shard.  A session's ``date`` can differ from its shard's day, so
-#: two shards can hold rows of one date; storing each shard's rows in its
-#: own ``date=.../shard_date=...`` folder lets a reload replace exactly the
-#: shards it re-read and keep other shards' rows of the same date.
+#: Partitions of the stored product table: the day of the row, then the day of
+#: its source shard.  A session's ``date`` can differ from its shard's day, so
+#: two shards can hold rows of one date; with a ``date=.../shard_date=...`` folder
+#: for each, a reload replaces exactly what the shards it re-read had delivered,
+#: and a filter on ``date`` still reads that day alone.
 SHARD_COLUMN = "shard_date"
-PRODUCT_PARTITIONS = [SHARD_COLUMN]
+PRODUCT_PARTITIONS = ["date", SHARD_COLUMN]
 
 TRANSACTION_COLUMNS = [
     "ga_date",
@@ -217,7 +217,7 @@ def ga3_products_full_load_job(
     """First load of the day-partitioned product table; returns the stored table."""
     path = f"{fresh_dir(spark, 'ga3_products')}/ga3_products"
     products = ga3_products(ga3_daily(spark, export_dir), as_of, with_shard=True)
-    write_table(products, path, PRODUCT_PARTITIONS)
+    write_day_partitioned(products, path, PRODUCT_PARTITIONS)
     return read_table(spark, path, products.schema, PRODUCT_COLUMNS)
 
 

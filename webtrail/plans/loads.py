@@ -1,24 +1,19 @@
 """Stored loads: the incremental product table and the shard-partitioned GA4 table.
 
 Incremental product load
-    The table is partitioned by ``date`` and, inside each day, by the day
-    of the source shard.  A run reads the latest loaded day ``L`` (the
-    newest shard folder in the file listing, which is the latest stored
-    date when sessions carry their shard's day), rebuilds the shards from
-    ``L`` to ``T-1`` and replaces exactly the (day, shard) partitions of
-    that batch; older partitions are never touched or expired.  Because a
-    session's date can differ from its shard's, replacing whole days would
-    drop rows that an earlier shard stored under the same date; keying
-    partitions by shard as well keeps every source shard's rows exactly
-    once.  Before writing, the batch schema is compared with the stored
-    one and the load refuses any column change.
-
-    A run journal beside the table makes a stopped load restartable: the
-    chosen batch start is recorded before any partition is replaced, and any
-    later run with the same run date reuses it instead of reading ``L``
-    again (which a half-finished run may already have moved).  Rerunning the
-    batch replaces the same partitions with the same rows, so a restarted or
-    repeated run leaves the table an uninterrupted run leaves.
+    The table is partitioned by ``date`` and, inside each day, by the day of
+    the source shard.  A run rebuilds the shards from the newest loaded one to
+    ``T-1`` and replaces what these shards had delivered before; everything else
+    is never touched or expired.  A session's date can differ from its shard's,
+    so replacing whole days would drop rows of other shards; partitions keyed by
+    shard as well keep every source shard's rows exactly once.  Before writing,
+    the batch schema is compared with the stored one and the load refuses any
+    column change.
+
+    A run journal beside the table makes a stopped load safe.  Only shards that
+    were there when a run finished count as loaded, so whichever partitions a
+    stopped run had replaced, the next run starts early enough to load the rest,
+    whether it has the same run date or a later one.
 
 Shard ingest
     GA4 shards are stored in one table partitioned by ``table_suffix``; a
@@ -28,21 +23,20 @@ Shard ingest
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from webtrail.functions.dates import is_intraday, last_n_days, parse_ymd
+from webtrail.functions.dates import exclude_intraday, is_intraday, is_plain_shard, last_n_days, parse_ymd, since_partition
 from webtrail.plans.ga3_staging import (
     PRODUCT_COLUMNS,
     PRODUCT_PARTITIONS,
     SHARD_COLUMN,
     SQL_GA3_PLAIN,
     ga3_products,
-    product_window,
     sql_products,
 )
 from webtrail.session import DEFAULT_AS_OF, fresh_dir
@@ -50,6 +44,7 @@ from webtrail.sources.exports import ga3_daily, ga4_all
 from webtrail.sources.schemas import GA4_EVENTS
 from webtrail.sources.tables import (
     check_schema,
+    empty_partition,
     max_partition,
     overwrite_partitions,
     read_table,
@@ -72,14 +67,13 @@ def journal_path(target: str) -> str:
     return f"{target.rstrip('/')}_loads"
 
 
-def journal_entries(spark: SparkSession, target: str, as_of: date) -> list:
-    """Journal entries of one run date, oldest first."""
+def journal_entries(spark: SparkSession, target: str) -> list:
+    """All journal entries of a table, oldest first: one or two small rows per run."""
     journal = stored_table(spark, journal_path(target), JOURNAL_SCHEMA)
-    entries = journal.where(F.col("as_of") == F.lit(as_of)).collect() if journal is not None else []
-    return sorted(entries, key=lambda e: e["logged_at"])
+    return sorted(journal.collect(), key=lambda e: e["logged_at"]) if journal is not None else []
 
 
-def log_load(spark: SparkSession, target: str, as_of: date, mode: str, batch_from: date | None, state: str) -> None:
+def log_load(spark: SparkSession, target: str, as_of: date, mode: str, batch_from: date, state: str) -> None:
     """Appends one entry to the run journal (a one-row Parquet file)."""
     row = [(mode, batch_from, state, as_of)]
     entry = spark.createDataFrame(row, "mode string, batch_from date, state string, as_of date")
@@ -93,59 +87,75 @@ class ProductLoad:
 
     as_of: date
     mode: str
-    batch_from: date | None
+    batch_from: date
     resumed: bool
 
 
-def latest_loaded_day(stored: DataFrame | None, as_of: date, days: int = 60) -> date | None:
+def latest_loaded_day(stored: DataFrame | None, as_of: date, days: int = 60, before: date | None = None) -> date | None:
     """The newest loaded source shard within the load window: where the next batch starts.
 
     A session dated after its shard must not move the start past shards never
-    loaded, so shards count and session dates don't.  Without a shard in the
-    window the next load is a full one, which reads the same shards as an older
-    start would.
+    loaded, so shards count and session dates don't.  ``before`` leaves out shards
+    that only a stopped run has stored.  Without a shard in the window the next
+    load is a full one, which reads the same shards as an older start would.
     """
     if stored is None or SHARD_COLUMN not in stored.columns:
         return None
-    recent = F.col(SHARD_COLUMN) > F.lit(as_of - timedelta(days=days))
-    return stored.where(recent & F.col("date").isNotNull()).agg(F.max(SHARD_COLUMN)).first()[0]
+    shard = F.col(SHARD_COLUMN)
+    recent = (shard > F.lit(as_of - timedelta(days=days))) & (shard < F.lit(before or as_of))
+    return stored.where(recent).agg(F.max(SHARD_COLUMN)).first()[0]
 
 
 def plan_product_load(
     spark: SparkSession, target: str, as_of: date, stored: DataFrame | None = None, days: int = 60
 ) -> ProductLoad:
-    """Chooses a full or incremental load from the stored table, then from the journal.
+    """Chooses a full or incremental load from the stored table and the journal.
 
     A table without products is loaded in full whatever the journal says.
-    Otherwise a run date seen before continues with its newest plan.
+    Otherwise a run date seen before repeats its plan, and any run also covers
+    what runs since the last finished one had started on.
     """
+    first_day = as_of - timedelta(days=days - 1)
     if stored is None:
         stored = stored_table(spark, target)
-    if stored is None or stored.where("date is not null").isEmpty():
-        return ProductLoad(as_of, "full", None, False)
-    entries = journal_entries(spark, target, as_of)
-    if entries:
-        return ProductLoad(as_of, entries[-1]["mode"], entries[-1]["batch_from"], True)
-    latest = latest_loaded_day(stored, as_of, days)
-    return ProductLoad(as_of, "incremental" if latest else "full", latest, False)
+    if stored is None or stored.isEmpty():
+        return ProductLoad(as_of, "full", first_day, False)
+    entries = journal_entries(spark, target)
+    finished = [e["as_of"] for e in entries if e["state"] == "finished"]
+    same = [e for e in entries if e["as_of"] == as_of]
+    if same:
+        load = ProductLoad(as_of, same[-1]["mode"], same[-1]["batch_from"], True)
+    else:
+        latest = latest_loaded_day(stored, as_of, days, max(finished, default=None))
+        load = ProductLoad(as_of, "incremental" if latest else "full", latest or first_day, False)
+    last = max((i for i, e in enumerate(entries) if e["state"] == "finished"), default=-1)
+    stopped = [e["batch_from"] for e in entries[last + 1 :]]
+    return replace(load, batch_from=min([load.batch_from, *stopped]))
 
 
-def product_batch(sessions: DataFrame, load: ProductLoad, days: int = 60) -> DataFrame:
-    """The rows a planned load writes, with their source shard's day.
+def batch_shards(load: ProductLoad) -> Column:
+    """The shards that a planned load reads."""
+    return exclude_intraday() & is_plain_shard() & since_partition(load.batch_from, load.as_of)
 
-    Each delivered shard adds one row of NULLs.  A shard that no longer holds
-    any product thus still replaces what an earlier delivery stored.
-    """
-    products = ga3_products(sessions, load.as_of, days, latest=load.batch_from, with_shard=True)
-    delivered = sessions.where(product_window(load.as_of, days, load.batch_from)).select(parse_ymd("table_suffix").alias(SHARD_COLUMN)).distinct()
-    return products.unionByName(delivered, allowMissingColumns=True)
+
+def product_batch(sessions: DataFrame, load: ProductLoad) -> DataFrame:
+    """The rows a planned load writes, with their source shard's day."""
+    return ga3_products(sessions, shards=batch_shards(load), with_shard=True)
 
 
 def replace_product_partitions(batch: DataFrame, target: str) -> None:
-    """Replaces everything stored of the source shards in ``batch``."""
+    """Replaces the stored partitions that ``batch`` has rows for."""
     overwrite_partitions(batch, target, PRODUCT_PARTITIONS)
 
 
+def outdated_partitions(stored: DataFrame, sessions: DataFrame, batch: DataFrame, load: ProductLoad) -> list:
+    """Stored (date, shard_date) partitions of the batch's shards that have no rows in the batch any more."""
+    delivered = sessions.where(batch_shards(load)).select(parse_ymd("table_suffix").alias(SHARD_COLUMN)).distinct()
+    held = stored.where(F.col(SHARD_COLUMN) >= F.lit(load.batch_from)).select(*PRODUCT_PARTITIONS).distinct()
+    kept = batch.select(*PRODUCT_PARTITIONS).distinct()
+    return held.join(delivered, SHARD_COLUMN, "left_semi").join(kept, PRODUCT_PARTITIONS, "left_anti").select(*PRODUCT_PARTITIONS).collect()
+
+
 def load_products(
     spark: SparkSession,
     sessions: DataFrame,
@@ -162,18 +172,25 @@ def load_products(
     """
     stored = stored_table(spark, target)
     load = plan_product_load(spark, target, as_of, stored, days)
-    batch = product_batch(sessions, load, days)
+    batch = product_batch(sessions, load)
+    outdated = []
     if stored is not None:
         check_schema(batch, stored.schema)
-    if not load.resumed:
+        if SHARD_COLUMN in stored.columns:
+            outdated = outdated_partitions(stored, sessions, batch, load)
+    if load.mode == "full":
+        # No finished run says where a load after a stop has to begin.
         log_load(spark, target, as_of, load.mode, load.batch_from, "started")
     replace_product_partitions(batch, target)
+    for partition in outdated:
+        empty_partition(batch, target, **partition.asDict())
+    log_load(spark, target, as_of, load.mode, load.batch_from, "finished")
     return load
 
 
 def read_products(spark: SparkSession, target: str) -> DataFrame:
     """The stored product table with its columns in model order."""
-    return read_table(spark, target).where("date is not null").select(*PRODUCT_COLUMNS)
+    return read_table(spark, target).select(*PRODUCT_COLUMNS)
 
 
 def products_daily_runs(

@@ -57,9 +57,9 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def write_day_partitioned(df: DataFrame, path: str, by: str = "date") -> None:
-    """First or full load: the table becomes ``df``, one folder per day."""
-    write_table(df, path, [by])
+def write_day_partitioned(df: DataFrame, path: str, by: Sequence[str] = ("date",)) -> None:
+    """First or full load: the table becomes ``df``, one folder per day (and per further column below it)."""
+    write_table(df, path, by)
 
 
 def overwrite_partitions(df: DataFrame, path: str, by: str | Sequence[str] = "date") -> None:
@@ -73,6 +73,16 @@ def overwrite_partitions(df: DataFrame, path: str, by: str | Sequence[str] = "da
     )
 
 
+def empty_partition(table: DataFrame, path: str, **values: object) -> None:
+    """Replaces one partition of ``table``, stored at ``path``, with no rows.
+
+    A partition overwrite leaves partitions that a batch has no rows for as they
+    are, so a partition that lost its last row is emptied on its own.
+    """
+    folder = "/".join(f"{name}={value}" for name, value in values.items())
+    table.sparkSession.createDataFrame([], table.drop(*values).schema).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+
+
 #: Conditions under which a path holds no table yet; any other error is a damaged table.
 _NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
