@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-EXPORT_TABLES = ("ga4_events", "ga4_events_intraday", "ga3_sessions", "ga3_sessions_intraday")
+EXPORT_TABLES = ("ga4_events", "ga4_events_intraday", "ga4_events_traffic", "ga3_sessions", "ga3_sessions_intraday")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

@@ -4,6 +4,8 @@ import pytest
 
 from oracle import assert_same_rows
 from webtrail.plans import (
+    attribution,
+    erasure,
     ga3_analysis as g3a,
     ga3_staging as g3,
     ga4_analysis as g4a,
@@ -11,10 +13,12 @@ from webtrail.plans import (
     journeys,
     loads,
     quality,
+    recommendations,
     reports,
     runs,
+    sessions,
 )
-from webtrail.streaming import live
+from webtrail.streaming import live, shop_days
 
 CASES = {
     "ga4_event_load": (g4.ga4_event_load_job, g4.GA4_EVENT_LOAD_SQL),
@@ -87,6 +91,13 @@ CASES = {
         live.GA4_STREAM_ORDER_EVENTS_SINK_SQL,
     ),
     "ga3_stream_transactions": (live.ga3_stream_transactions_job, live.GA3_STREAM_TRANSACTIONS_SQL),
+    "ga4_sessions": (sessions.ga4_sessions_job, sessions.GA4_SESSIONS_SQL),
+    "ga4_gap_sessions": (sessions.ga4_gap_sessions_job, sessions.GA4_GAP_SESSIONS_SQL),
+    "ga4_last_click_revenue": (attribution.ga4_last_click_revenue_job, attribution.GA4_LAST_CLICK_REVENUE_SQL),
+    "ga4_client_erasure": (erasure.ga4_client_erasure_job, erasure.GA4_CLIENT_ERASURE_SQL),
+    "ga4_live_shop_days": (shop_days.ga4_live_shop_days_job, shop_days.GA4_LIVE_SHOP_DAYS_SQL),
+    "reco_candidates": (recommendations.reco_candidates_job, recommendations.RECO_CANDIDATES_SQL),
+    "ga4_abandoned_carts": (recommendations.ga4_abandoned_carts_job, recommendations.GA4_ABANDONED_CARTS_SQL),
     "nightly_build": (runs.nightly_build_job, runs.NIGHTLY_BUILD_SQL),
     "reco_clicks_backfill": (runs.reco_clicks_backfill_job, runs.RECO_CLICKS_BACKFILL_SQL),
 }
