@@ -60,7 +60,8 @@ def nearest_codes(spark: SparkSession, codes: DataFrame, queries: DataFrame, k:
         gaps = [F.bit_count(_segment(F.col("query").bitwiseXOR(F.col("code")), s)) for s in range(SEGMENTS)]
         first = F.least(*(F.when(gap == radius, s).otherwise(SEGMENTS) for s, gap in enumerate(gaps)))
         met = (F.col("segment") == F.col("in_segment")) & (F.col("value") == F.col("in_value")) & (F.least(*gaps) == radius) & (first == F.col("segment"))
-        found = index.join(probes, met).select("query", "code", "ids", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"))
+        # There are thousands of probes for each query, so they are never sent to one place.
+        found = index.join(probes.hint("merge"), met).select("query", "code", "ids", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"))
         best = found.union(best.join(active, "query", "left_semi").select(*found.columns)).withColumn("place", nearest).where(F.col("place") <= keep).drop("place")
         best = store(spark, best, "nearest")
         covered = SEGMENTS * (radius + 1) - 1
