@@ -54,11 +54,15 @@ class ByteNetwork:
         """Strongest response of each filter in each block of ``STEP`` bytes; the blocks' starts and texts."""
         response = self.filters[0][inputs]
         for ahead in range(1, WIDTH):
-            response[:-ahead] += self.filters[ahead][inputs[ahead:]]
+            seen = self.filters[ahead][inputs[ahead:]]
+            # Bytes after the end of a text count as zero, whatever text follows.
+            past = (bounds[1:, None] - 1 - np.arange(ahead)).ravel()
+            seen[past[(past >= 0) & (past < len(seen))]] = 0
+            response[:-ahead] += seen
         blocks_of = np.maximum(-(-np.diff(bounds) // STEP), 0)
         text = np.repeat(np.arange(len(blocks_of)), blocks_of)
         starts = bounds[:-1][text] + STEP * (np.arange(len(text)) - np.repeat(np.cumsum(blocks_of) - blocks_of, blocks_of))
-        for end in bounds[1:]:  # a filter never reaches into the next text
+        for end in bounds[1:]:  # a filter that isn't filled can only speak against a text
             response[max(end - WIDTH + 1, 0) : end] = np.minimum(response[max(end - WIDTH + 1, 0) : end], 0)
         return response, starts, text
 

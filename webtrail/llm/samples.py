@@ -18,11 +18,15 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     lowest.  The list of them is bounded too, so it is broadcast and no text is
     shuffled.  Null labels and null or empty texts are left out.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    order = lambda *by: F.row_number().over(Window.partitionBy("label", *by).orderBy(F.xxhash64("doc_id"), "doc_id"))
     picked = (
         labels.select("doc_id", F.col(label).alias("label"))
         .where("label is not null and doc_id is not null")
-        .withColumn("place", F.row_number().over(order))
+        # The first rows of 64 parts of each label hold the first rows of all.
+        .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(64)))
+        .withColumn("place", order("part"))
+        .where(F.col("place") <= rows)
+        .withColumn("place", order())
         .where(F.col("place") <= rows)
         .select("doc_id", "label")
     )

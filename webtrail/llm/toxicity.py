@@ -23,9 +23,25 @@ from webtrail.llm.textbytes import blocks, byte_class, word_spans
 _WORD = byte_class((ord("0"), ord("9")), (ord("A"), ord("Z")), (ord("a"), ord("z")), (0x80, 0xFF))
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[ord("A") : ord("Z") + 1] += 32
-#: ASCII quotation marks and the second bytes of typographic ones, looked for this many bytes around a match.
-_QUOTES = byte_class((ord('"'), ord('"')), (0xAB, 0xAB), (0xBB, 0xBB), (0x9C, 0x9E))
+#: Quotation marks are looked for this many bytes around a match.
 _CONTEXT = 40
+#: Third bytes of typographic quotation marks after the bytes E2 80, and second bytes of those after C2.
+_MARKS_3, _MARKS_2 = byte_class((0x98, 0x9F), (0xB9, 0xBA)), byte_class((0xAB, 0xAB), (0xBB, 0xBB))
+
+
+def plain_quotes(data: np.ndarray) -> np.ndarray:
+    """The bytes with all quotation marks as ASCII ones, of the same length; an apostrophe within a word is none."""
+    out = data.copy()
+    two = np.flatnonzero((data[:-1] == 0xC2) & _MARKS_2[data[1:]])
+    three = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80) & _MARKS_3[data[2:]])
+    inside = three[(three > 0) & (three + 3 < len(data)) & (data[np.minimum(three + 2, len(data) - 1)] == 0x99)]
+    inside = inside[_WORD[data[inside - 1]] & _WORD[data[inside + 3]]]
+    for at, size in ((two, 2), (three, 3)):
+        for i in range(size):
+            out[at + i] = ord('"')
+    for i in range(3):
+        out[inside + i] = ord("'")
+    return out
 
 
 def learn_stems(sample: list[tuple[str, int]], shortest: int = 4, least: float = 0.01) -> list[bytes]:
@@ -38,7 +54,7 @@ def learn_stems(sample: list[tuple[str, int]], shortest: int = 4, least: float =
     """
     docs: dict[int, list[set[bytes]]] = {0: [], 1: []}
     for text, toxic in sample:
-        data = _FOLD[np.frombuffer(text.encode(), np.uint8)]
+        data = _FOLD[plain_quotes(np.frombuffer(text.encode(), np.uint8))]
         starts, ends, _ = word_spans(data, np.array([0, len(data)]), _WORD)
         raw = data.tobytes()
         docs[int(toxic == 1)].append({raw[a:b] for a, b in zip(starts, ends, strict=True)})
@@ -139,12 +155,13 @@ class ToxicityModel:
 
     def features(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Per text: whether and how often terms are used as abuse, misspelled, and quoted."""
+        data = plain_quotes(data)
         starts, ends, first = word_spans(data, bounds, _WORD)
         exact, near = self.lexicon.match(data, starts, ends)
         near = np.where((near >= 0) & self.trusted[near], near, -1)
         text = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
         hit = np.flatnonzero((exact >= 0) | (near >= 0))
-        marks = np.concatenate([[0], np.cumsum(_QUOTES[data])])
+        marks = np.concatenate([[0], np.cumsum(data == ord('"'))])
         low, high = bounds[text[hit]], bounds[text[hit] + 1]
         quoted = (marks[starts[hit]] > marks[np.maximum(starts[hit] - _CONTEXT, low)]) & (marks[np.minimum(ends[hit] + _CONTEXT, high)] > marks[ends[hit]])
         kinds = [(exact[hit] >= 0) & ~quoted, (near[hit] >= 0) & ~quoted, quoted]
@@ -159,7 +176,7 @@ class ToxicityModel:
         lexicon = FuzzyLexicon(learn_stems(sample))
         toxic = np.array([label == 1 for _, label in sample], float)
         texts = [np.frombuffer(text.encode(), np.uint8) for text, _ in sample]
-        data, bounds = np.concatenate(texts), np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+        data, bounds = plain_quotes(np.concatenate(texts)), np.concatenate([[0], np.cumsum([len(t) for t in texts])])
         starts, ends, first = word_spans(data, bounds, _WORD)
         near = lexicon.match(data, starts, ends)[1]
         text = np.repeat(np.arange(len(texts)), np.diff(first))
