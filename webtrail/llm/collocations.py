@@ -166,25 +166,27 @@ def phrase_counts(found: DataFrame, least: int, longest: int) -> DataFrame:
     leading = F.slice(F.split("phrase", " "), 1, 3)
 
     def count(table: pa.Table) -> pa.Table:
+        """The frequent phrases of three words or more in one bucket."""
         langs, phrases, times = table["lang"].to_pylist(), [phrase.split(" ") for phrase in table["phrase"].to_pylist()], table["times"].to_numpy()
         numbers: dict[str, int] = {}
         keys = np.full((len(phrases), longest), -1)
         for row, phrase in enumerate(phrases):
             keys[row, : len(phrase)] = [numbers.setdefault(word, len(numbers)) for word in phrase]
-        # Suffixes with the same leading pair form the first parts.  A pair can be
-        # in several buckets, so the size of each part is added up afterwards.
+        # Suffixes with the same leading pair form the first parts.
         lang = np.unique(langs, return_inverse=True)[1]
         order = np.lexsort((keys[:, 1], keys[:, 0], lang))
         heads = np.column_stack((lang, keys[:, :2]))[order]
         parts = np.split(order, np.flatnonzero((heads[1:] != heads[:-1]).any(axis=1)) + 1)
-        sizes = [int(times[part].sum()) for part in parts]
-        rows = [(int(part[0]), 2, size) for part, size in zip(parts, sizes, strict=True)]
-        rows += multikey_quicksort(keys, times, least, [part for part, size in zip(parts, sizes, strict=True) if size >= least and longest > 2], 2)
-        return pa.table({"lang": [langs[row] for row, _, _ in rows], "phrase": [" ".join(phrases[row][:length]) for row, length, _ in rows], "times": [size for _, _, size in rows]})
-
+        rows = list(multikey_quicksort(keys, times, least, [part for part in parts if times[part].sum() >= least], 2))
+        counted = [(langs[row], " ".join(phrases[row][:length]), size) for row, length, size in rows]
+        return pa.table(list(zip(*counted, strict=True)) or [[], [], []], pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("times", pa.int64())]))
+
+    # A pair can be in several buckets, so pairs are added up on their own.
+    pairs = found.select("lang", F.substring_index("phrase", " ", 2).alias("phrase"), "times").groupBy("lang", "phrase").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
+    if longest == 2:
+        return pairs
     routed = found.withColumn("bucket", F.pmod(F.xxhash64("lang", leading), F.lit(buckets)))
-    counts = routed.groupBy("bucket").applyInArrow(count, "lang string, phrase string, times long")
-    return counts.groupBy("lang", "phrase").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
+    return pairs.union(routed.groupBy("bucket").applyInArrow(count, "lang string, phrase string, times long"))
 
 
 def _parts(first: str, last: str) -> str:
