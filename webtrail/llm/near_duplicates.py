@@ -10,15 +10,17 @@ terms are found like overlapping sets in an inverted index:
 * skipping: the long posting lists outside the prefixes are never merged; the
   remaining agreements of a candidate pair are counted on the two signatures.
 
-One bit of the smallest shingle hash in each of 256 hash ranges then sorts out
-most of the pairs that match by chance, as the full sets are much larger than
-these bits.
+Two bits for each of 512 hash ranges say whether a document has shingles there
+and what the smallest one is like.  Ranges that differ hold a shingle of only one
+document, so these bits rule out most pairs of different texts as soon as they
+meet, and never one of similar texts.
 
 Pairs above the match threshold are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
 from math import comb
 
@@ -28,13 +30,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webtrail.llm.components import connected_components
-from webtrail.llm.textbytes import Substrings, blocks, byte_class, list_array, mixed, store, word_spans
+from webtrail.llm.textbytes import Substrings, blocks, byte_class, list_array, mixed, store, word_spans, workspace
 
 #: Words are runs of anything but ASCII white space; letters A-Z count as a-z.
 _WORD = ~byte_class((0x20, 0x20), (0x09, 0x0D))
 
-#: Ranges of shingle hashes of whose smallest member one bit is kept.
-_RANGES = 256
+#: Ranges of shingle hashes, a power of two, and the bits that number them.
+_RANGE_BITS = 9
+_RANGES = 1 << _RANGE_BITS
 
 
 @cache
@@ -68,7 +71,7 @@ def _shingles(data: np.ndarray, bounds: np.ndarray, words: int) -> tuple[np.ndar
 def sketches(docs: DataFrame, words: int, coordinates: int) -> DataFrame:
     """Per document: shingle count, a 128-bit key of its shingle set, its MinHash signature and the bits of its hash ranges.
 
-    The second half of the bits says which ranges hold any shingle.  Documents without words have an empty signature.
+    Documents without words have an empty signature.
     """
     seeds = np.random.default_rng(7).integers(1, 1 << 63, (coordinates, 2), dtype=np.uint64)
 
@@ -86,14 +89,13 @@ def sketches(docs: DataFrame, words: int, coordinates: int) -> DataFrame:
                     for i, (flip, factor) in enumerate(seeds):
                         signature[:, i] = np.minimum.reduceat(((flat ^ flip) * (factor | np.uint64(1))) >> np.uint64(32), at).astype(np.uint32).view(np.int32)
                 # Each set is sorted, so the first hash of a range is its smallest.
-                place = np.repeat(np.arange(len(at)), sizes[full]) * _RANGES + (flat >> np.uint64(56)).astype(np.int64)
+                place = np.repeat(np.arange(len(at)), sizes[full]) * _RANGES + (flat >> np.uint64(64 - _RANGE_BITS)).astype(np.int64)
                 least = np.flatnonzero(np.diff(place, prepend=-1))
-                ranges = np.zeros((2, len(at), _RANGES), bool)
-                ranges[0].ravel()[place[least]] = flat[least] & np.uint64(1)
-                ranges[1].ravel()[place[least]] = True
+                ranges = np.zeros((len(at) * _RANGES, 2), bool)
+                ranges[place[least], 0] = flat[least] & np.uint64(1)
+                ranges[place[least], 1] = True
                 lists = list_array(signature.ravel(), np.where(full, coordinates, 0), pa.int32())
-                bits = np.packbits(np.concatenate(ranges, axis=1), axis=1).view(np.int64)
-                bits = list_array(bits.ravel(), np.where(full, 2 * _RANGES // 64, 0), pa.int64())
+                bits = list_array(np.packbits(ranges).view(np.int64), np.where(full, 2 * _RANGES // 64, 0), pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array(sizes), *(pa.array(k.view(np.int64)) for k in keys), lists, bits],
                     ["doc_id", "n_shingles", "key_a", "key_b", "signature", "bits"],
@@ -139,31 +141,29 @@ def _named(postings: DataFrame, parts: DataFrame) -> DataFrame:
     return postings.join(parts, F.col("doc_id") == F.col("node"), "left").select("doc_id", "term", "weight", F.coalesce("component", "doc_id").alias("part"))
 
 
+def _summary(name: str) -> list[Column]:
+    """What ``_plausible`` compares of document ``name``; single columns keep the comparison in compiled code."""
+    return [F.col("n_shingles").alias(f"size_{name}"), *(F.col("bits")[i].alias(f"bits_{name}{i}") for i in range(2 * _RANGES // 64))]
+
+
 def _plausible(percent: int) -> Column:
-    """Whether set sizes and single bits of two documents a and b allow a similarity of ``percent``."""
+    """Whether set sizes and hash ranges of two documents a and b allow a similarity of ``percent``."""
     # The smaller set is the most that two sets can share.
     near_size = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-    half = _RANGES // 64
-    shared = [F.col("bits_a")[half + i].bitwiseAND(F.col("bits_b")[half + i]) for i in range(half)]
-    differ = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i]).bitwiseAND(both)) for i, both in enumerate(shared)), F.lit(0))
-    # Each range that differs holds a shingle of only one set, and similar sets have few of those.
-    lone = sum((F.bit_count(F.col("bits_a")[half + i].bitwiseXOR(F.col("bits_b")[half + i])) for i in range(half)), F.lit(0))
-    near_ranges = (100 + percent) * (lone + differ) <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
-    # Single bits also agree by chance in half of the ranges that differ.
-    most = F.array(*(F.lit(n - match_threshold(n, (1 + percent / 100) / 2)) for n in range(_RANGES + 1)))
-    return near_size & near_ranges & (differ <= most[sum((F.bit_count(both) for both in shared), F.lit(0))])
-
-
-def central_pairs(postings: DataFrame, parts: DataFrame, hubs: int) -> DataFrame:
-    """Pairs (a, b) of different components: each document of a posting list with its ``hubs`` members of the highest weight.
-
-    Lists of up to that length thus give all their pairs, and a longer one, which
-    a large family of copies makes, never the square of its length.
+    # One bit is left of the two for each range that differs.
+    either = lambda change: F.bit_count(change.bitwiseOR(F.shiftrightunsigned(change, 1)).bitwiseAND(0x5555555555555555))
+    differ = sum((either(F.col(f"bits_a{i}").bitwiseXOR(F.col(f"bits_b{i}"))) for i in range(2 * _RANGES // 64)), F.lit(0))
+    return near_size & ((100 + percent) * differ <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
+
+
+def central_pairs(postings: DataFrame, hubs: int) -> DataFrame:
+    """Pairs (a, b): each document of a posting list with its ``hubs`` members of the highest weight.
+
+    This joins most of a large family of copies without the square of its size.
     """
     central = Window.partitionBy("term").orderBy(F.desc("weight"), "doc_id")
-    named = _named(postings, parts)
-    hub = named.withColumn("rank", F.row_number().over(central)).where(F.col("rank") <= hubs).select("term", F.col("doc_id").alias("b"), F.col("part").alias("part_b"))
-    pairs = named.withColumnRenamed("doc_id", "a").join(hub, (named.term == hub.term) & (F.col("part") != F.col("part_b")))
+    hub = postings.withColumn("rank", F.row_number().over(central)).where(F.col("rank") <= hubs).select("term", F.col("doc_id").alias("b"))
+    pairs = postings.select("term", F.col("doc_id").alias("a")).join(hub, "term").where("a <> b")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -182,23 +182,23 @@ def remaining_pairs(postings: DataFrame, signatures: DataFrame, parts: DataFrame
         .where((F.col("length") > hubs) & (F.col("length") > F.col("largest.size")))
         .select("term", F.col("largest.part").alias("main"))
     )
-    long = named.join(largest, "term").join(signatures.select("doc_id", "n_shingles", "bits"), "doc_id")
-    side = lambda rows, name: rows.select("term", F.col("doc_id").alias(name), F.col("part").alias(f"part_{name}"), F.col("n_shingles").alias(f"size_{name}"), F.col("bits").alias(f"bits_{name}"))
-    pairs = side(long.where("part <> main"), "a").join(side(long, "b"), "term").where((F.col("part_a") != F.col("part_b")) & _plausible(percent))
+    apart = named.join(largest, "term").join(signatures.select("doc_id", "n_shingles", "bits"), "doc_id")
+    side = lambda rows, name: rows.select("term", F.col("doc_id").alias(name), F.col("part").alias(f"part_{name}"), *_summary(name))
+    pairs = side(apart.where("part <> main"), "a").join(side(apart, "b"), "term").where((F.col("part_a") != F.col("part_b")) & _plausible(percent))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def matching(pairs: DataFrame, signatures: DataFrame, matches: int, percent: int) -> DataFrame:
     """The pairs whose signatures agree in at least ``matches`` coordinates."""
-    side = lambda name: signatures.select(F.col("doc_id").alias(name), F.col("signature").alias(f"of_{name}"), F.col("bits").alias(f"bits_{name}"), F.col("n_shingles").alias(f"size_{name}"))
+    side = lambda name: signatures.select(F.col("doc_id").alias(name), F.col("signature").alias(f"of_{name}"), *_summary(name))
     agree = F.size(F.filter(F.zip_with("of_a", "of_b", lambda x, y: x == y), lambda same: same))
     return pairs.join(side("a"), "a").join(side("b"), "b").where(_plausible(percent) & (agree >= matches)).select("a", "b")
 
 
-def confirmed(spark: SparkSession, docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+def confirmed(keep: Callable, docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets have a Jaccard similarity of at least ``percent``."""
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = store(spark, shingle_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), words), "shingles")
+    sets = keep(shingle_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), words), "shingles")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"of_{name}"))
     common, both = F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b")
     return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * common >= percent * (both - common)).select("a", "b")
@@ -210,7 +210,7 @@ def near_duplicates(
     words: int = 5,
     percent: int = 80,
     coordinates: int = 32,
-    hubs: tuple[int, ...] = (2, 48),
+    hubs: int = 2,
 ) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest linked doc_id) and kept.
 
@@ -220,23 +220,22 @@ def near_duplicates(
     joined by key first, so exact copies cost one representative.  Rows without
     doc_id are kept, with a null component.
 
-    Candidates are searched once per entry of ``hubs``: the first search joins
-    most of each family of copies, the next ones compare only what is still
-    apart, with more members of each posting list.  A last search compares
-    what these left out, so no pair is lost in a long list.
+    Candidates are searched twice.  The first search compares each document with
+    the ``hubs`` central members of its posting lists, which joins most of each
+    family of copies.  The second one compares what is still apart, so no pair is
+    lost in a long list.  A pair of just the wanted similarity is missed with a
+    probability of at most 0.00001, when its signatures agree unusually badly.
     """
     found = store(spark, sketches(docs, words, coordinates), "sketches")
     classes = found.where("n_shingles > 0 and doc_id is not null").groupBy("key_a", "key_b").agg(F.min("doc_id").alias("first"))
     member = found.where("n_shingles > 0").select("doc_id", "key_a", "key_b").join(classes, ["key_a", "key_b"]).select("doc_id", "first").distinct()
-    signatures = store(spark, found.select("doc_id", "n_shingles", "signature", "bits").join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "signatures")
     matches = max(1, match_threshold(coordinates, percent / 100))
-    postings = store(spark, prefix_postings(signatures, coordinates, matches), "postings")
-    parts = spark.createDataFrame([], "node long, component long")
-    for members in (*hubs, None):
-        found_pairs = central_pairs(postings, parts, members) if members else remaining_pairs(postings, signatures, parts, percent, max(hubs))
-        pairs = store(spark, matching(found_pairs, signatures, matches, percent), "pairs")
-        links = confirmed(spark, docs, pairs, words, percent)
-        parts = connected_components(spark, links.union(parts.select("node", "component")))
+    with workspace(spark) as keep:
+        signatures = keep(found.select("doc_id", "n_shingles", "signature", "bits").join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "signatures")
+        postings = keep(prefix_postings(signatures, coordinates, matches), "postings")
+        linked = lambda pairs: confirmed(keep, docs, keep(matching(pairs, signatures, matches, percent), "pairs"), words, percent)
+        parts = connected_components(spark, linked(central_pairs(postings, hubs)))
+        parts = connected_components(spark, linked(remaining_pairs(postings, signatures, parts, percent, hubs)).union(parts))
     member = member.join(parts, F.col("first") == F.col("node"), "left").select("doc_id", F.coalesce("component", "first").alias("component_id"))
     return (
         found.select("doc_id", "n_shingles")

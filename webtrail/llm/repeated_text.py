@@ -19,13 +19,14 @@ global ranks.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtrail.llm.textbytes import Substrings, blocks, passing, store
+from webtrail.llm.textbytes import Substrings, blocks, passing, store, workspace
 
 #: Length of a q-gram, and the mean distance of sampled ones.
 GRAM, SAMPLE = 32, 80
@@ -57,21 +58,16 @@ def _cells(hashes: Substrings, bounds: np.ndarray, length: int) -> tuple[np.ndar
 
 
 def start_cells(docs: DataFrame, length: int) -> DataFrame:
-    """The cells of every text, and one row per document (bucket null) with its size and SHA-256."""
+    """The cells of every text."""
 
     def cut(batches):
         for batch in batches:
             for a, b, data, bounds in blocks(batch.column(1)):
                 text, start, stop, bucket, refined = _cells(Substrings(data), bounds, length)
                 ids = batch.column(0).slice(a, b - a)
-                none = pa.nulls(len(text), pa.string())
-                names = ["doc_id", "start", "stop", "bucket", "refined", "sha256"]
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(text)), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)), pa.array(bucket.view(np.int64)), pa.array(refined.view(np.int64)), none], names)
-                sizes, rest = np.diff(bounds), pa.nulls(b - a, pa.int64())
-                whole = pa.array([hashlib.sha256(data[x:y]).hexdigest() for x, y in zip(bounds[:-1], bounds[1:], strict=True)], pa.string())
-                yield pa.RecordBatch.from_arrays([ids, pa.array(np.zeros(b - a, np.int32)), pa.array(sizes.astype(np.int32)), rest, rest, whole], names)
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(text)), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)), pa.array(bucket.view(np.int64)), pa.array(refined.view(np.int64))], ["doc_id", "start", "stop", "bucket", "refined"])
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(cut, "doc_id long, start int, stop int, bucket long, refined long, sha256 string")
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(cut, "doc_id long, start int, stop int, bucket long, refined long")
 
 
 def _only(spark: SparkSession, docs: DataFrame, wanted: DataFrame, bits: int = 24) -> DataFrame:
@@ -96,17 +92,18 @@ def _only(spark: SparkSession, docs: DataFrame, wanted: DataFrame, bits: int = 2
     return docs.select(F.col("doc_id").cast("long"), "text").select("doc_id", "text", slot.alias("slot")).mapInArrow(pick, "doc_id long, text string")
 
 
-def repeated_starts(spark: SparkSession, docs: DataFrame, cells: DataFrame, length: int) -> DataFrame:
+def repeated_starts(spark: SparkSession, keep: Callable, docs: DataFrame, cells: DataFrame, length: int) -> DataFrame:
     """(doc_id, start, stop): runs of positions at which a string of ``length`` bytes starts that also starts elsewhere.
 
     ``cells`` are those that share their first bucket with another one, and all of bucket 0.
+    ``keep`` stores a table for as long as the result is needed.
     """
-    buckets = store(spark, cells.groupBy("bucket", "refined").agg(F.count("*").alias("size"), F.min(F.struct("doc_id", "start", "stop")).alias("one")), "buckets")
+    buckets = keep(cells.groupBy("bucket", "refined").agg(F.count("*").alias("size"), F.min(F.struct("doc_id", "start", "stop")).alias("one")), "buckets")
     # A bucket that refining leaves whole is settled: its cells are all equal.  Only cells
     # without a sampled q-gram, which are in bucket 0, can repeat within themselves.
     split = buckets.groupBy("bucket").agg(F.count("*").alias("parts")).where("parts > 1 or bucket = 0").select("bucket")
     picked = buckets.join(split, "bucket").select("refined", "size", "one.*")
-    picked = store(spark, picked.groupBy("doc_id").agg(F.collect_list(F.struct("refined", "size", "start", "stop")).alias("cells")), "split")
+    picked = keep(picked.groupBy("doc_id").agg(F.collect_list(F.struct("refined", "size", "start", "stop")).alias("cells")), "split")
 
     def positions(batches):
         for batch in batches:
@@ -124,9 +121,9 @@ def repeated_starts(spark: SparkSession, docs: DataFrame, cells: DataFrame, leng
 
     texts = _only(spark, docs, picked).join(picked, "doc_id").select("doc_id", "text", "cells")
     with passing(spark, texts.mapInArrow(positions, "string long, doc_id long, start int, size long"), "positions") as single:
-        again = store(spark, single.groupBy("string").agg(F.sum("size").alias("times")).where("times > 1").select("string"), "again")
+        again = keep(single.groupBy("string").agg(F.sum("size").alias("times")).where("times > 1").select("string"), "again")
         # All cells of a refined bucket of several are repeated in full.
-        part = store(spark, single.where("size = 1").join(again, "string").select("doc_id", "start"), "repeated")
+        part = keep(single.where("size = 1").join(again, "string").select("doc_id", "start"), "repeated")
     whole = cells.join(buckets.where("size > 1").select("refined"), "refined", "left_semi").select("doc_id", "start", "stop")
     return whole.union(part.select("doc_id", "start", F.col("start").alias("stop")))
 
@@ -139,22 +136,15 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts[new], reach[np.append(new[1:], True)]
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 400) -> DataFrame:
-    """One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256 and spans.
-
-    Every byte covered by a string of ``length`` bytes that also starts anywhere
-    else, in the same document or another, is removed; ``spans`` holds the removed
-    runs as (start, stop) byte offsets.  Matches never cross documents.  Null texts
-    count as empty.  doc_id must be unique; rows without one are left out.
-    """
-    docs = docs.select("doc_id", "text").where("doc_id is not null")
-    with passing(spark, start_cells(docs, length), "starts") as found:
-        sizes = store(spark, found.where("bucket is null").select("doc_id", F.col("stop").cast("long").alias("n_bytes"), "sha256"), "sizes")
-        cells = found.where("bucket is not null").drop("sha256")
-        shared = cells.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1 or bucket = 0").select("bucket")
-        cells = store(spark, cells.join(shared, "bucket"), "cells")
-    runs = repeated_starts(spark, docs, cells, length)
-    runs = store(spark, runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("runs")), "runs")
+def shortened(spark: SparkSession, docs: DataFrame, length: int) -> DataFrame:
+    """The documents that ``remove_repeats`` changes: doc_id, n_bytes, n_removed, kept_sha256, left (text) and spans."""
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
+    with workspace(spark) as keep:
+        with passing(spark, start_cells(docs, length), "starts") as found:
+            shared = found.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1 or bucket = 0").select("bucket")
+            cells = keep(found.join(shared, "bucket"), "cells")
+        runs = repeated_starts(spark, keep, docs, cells, length)
+        runs = store(spark, runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("runs")), "runs")
 
     def cut(batches):
         for batch in batches:
@@ -162,21 +152,37 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 400) -> D
             for doc, text, listed in zip(*batch.columns, strict=True):
                 text, values = text.as_py().encode(), listed.values.flatten()
                 starts, stops = _merged(values[0].to_numpy().astype(np.int64), values[1].to_numpy().astype(np.int64) + length)
-                kept = b"".join(text[a:b] for a, b in zip([0, *stops], [*starts, len(text)], strict=True))
-                out.append((doc.as_py(), int((stops - starts).sum()), hashlib.sha256(kept).hexdigest(), [{"start": int(a), "stop": int(b)} for a, b in zip(starts, stops, strict=True)]))
-            doc, removed, digest, spans = zip(*out, strict=True) if out else ([], [], [], [])
+                kept = [text[a:b] for a, b in zip([0, *stops], [*starts, len(text)], strict=True)]
+                left = "".join(part.decode(errors="ignore") for part in kept)
+                out.append((doc.as_py(), len(text), int((stops - starts).sum()), hashlib.sha256(b"".join(kept)).hexdigest(), left, [{"start": int(a), "stop": int(b)} for a, b in zip(starts, stops, strict=True)]))
+            doc, size, removed, digest, left, spans = zip(*out, strict=True) if out else ([], [], [], [], [], [])
             span = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
-            yield pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(removed, pa.int64()), pa.array(digest, pa.string()), pa.array(spans, span)], ["doc_id", "n_removed", "kept_sha256", "spans"])
+            yield pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(size, pa.int64()), pa.array(removed, pa.int64()), pa.array(digest, pa.string()), pa.array(left, pa.string()), pa.array(spans, span)], ["doc_id", "n_bytes", "n_removed", "kept_sha256", "left", "spans"])
 
     texts = _only(spark, docs, runs).join(runs, "doc_id").select("doc_id", "text", "runs")
-    changed = texts.mapInArrow(cut, "doc_id long, n_removed long, kept_sha256 string, spans array<struct<start: int, stop: int>>")
-    return sizes.join(changed, "doc_id", "left").select(
+    return texts.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, kept_sha256 string, left string, spans array<struct<start: int, stop: int>>")
+
+
+def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 400) -> DataFrame:
+    """One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256, spans and text.
+
+    Every byte covered by a string of ``length`` bytes that also starts anywhere
+    else, in the same document or another, is removed; ``spans`` holds the removed
+    runs as (start, stop) byte offsets and ``text`` what is left, without the rest of
+    characters that a run cuts in two.  Matches never cross documents.  Null texts
+    count as empty.  doc_id must be unique; rows without one are left out.
+    """
+    changed = shortened(spark, docs, length).drop("n_bytes")
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
+    whole = docs.select("doc_id", "text", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sha256"))
+    return whole.join(changed, "doc_id", "left").select(
         "doc_id",
         "n_bytes",
         F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
         F.coalesce(F.size("spans"), F.lit(0)).cast("long").alias("n_spans"),
         F.coalesce("kept_sha256", "sha256").alias("kept_sha256"),
         "spans",
+        F.coalesce("left", "text").alias("text"),
     )
 
 

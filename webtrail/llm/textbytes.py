@@ -6,8 +6,8 @@ numpy call covers the words or substrings of many documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import cache
 
 import numpy as np
@@ -47,6 +47,13 @@ def passing(spark: SparkSession, table: DataFrame, name: str) -> Iterator[DataFr
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function that stores tables, all of which are removed when the block ends."""
+    with ExitStack() as tables:
+        yield lambda table, name: tables.enter_context(passing(spark, table, name))
+
+
 def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Runs of texts of about ``limit`` bytes: (first row, end row, bytes, text bounds).
 
