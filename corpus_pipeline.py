@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,19 +16,22 @@ from webtrail.llm.contamination import contamination
 from webtrail.llm.language import identify_languages
 from webtrail.llm.near_duplicates import near_duplicates
 from webtrail.llm.packing import pack_documents
-from webtrail.llm.repeated_text import remove_repeats
+from webtrail.llm.repeated_text import shortened
 from webtrail.llm.textbytes import store
 
 
 def _without(spark: SparkSession, docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose doc_id isn't in ``dropped``; a short list then needs no shuffle of the texts."""
     dropped = store(spark, dropped.select(F.col("doc_id").alias("dropped_id")), "dropped")
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Drop documents in no language: null texts and texts without letters."""
-    return identify_languages(spark, docs, carry=True).where("lang_pred <> 'und'").select("document.*")
+    """Drop documents in no language: null texts and texts without letters.
+
+    Rows without a doc_id go too, as no later stage could name them.
+    """
+    return _without(spark, docs.where("doc_id is not null"), identify_languages(spark, docs).where("lang_pred = 'und'"))
 
 
 def one_of_each_family(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
@@ -38,28 +40,18 @@ def one_of_each_family(spark: SparkSession, docs: DataFrame, corpus_dir: str) ->
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Cut out passages of 400 bytes or more that occur more than once; documents of nothing else go.
+    """Cut out passages of 250 bytes (some 40 words) or more that occur more than once; documents of nothing else go.
 
     A character that a cut would split is removed whole.
     """
-
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        def kept(text: str, removed) -> str:
-            data, at, parts = text.encode(), 0, []
-            for span in removed:
-                parts.append(data[at : span["start"]].decode(errors="ignore"))
-                at = span["stop"]
-            return "".join(parts) + data[at:].decode(errors="ignore")
-
-        return pd.Series([kept(text, removed) for text, removed in zip(texts, spans, strict=True)])
-
-    changed = remove_repeats(spark, docs).where("n_removed > 0").select(F.col("doc_id").alias("changed_id"), "spans", (F.col("n_removed") == F.col("n_bytes")).alias("gone"))
-    changed = store(spark, changed, "changed")
-    shorter = docs.join(changed.where("not gone"), F.col("doc_id") == F.col("changed_id")).withColumn("text", cut("text", "spans"))
+    found = shortened(spark, docs, length=250)
+    changed = store(spark, found.select(F.col("doc_id").alias("changed_id"), F.col("left").alias("shorter"), (F.col("n_removed") == F.col("n_bytes")).alias("gone")), "changed")
+    left = changed.where("not gone")
+    new = {"text": left["shorter"]}
     if "n_chars" in docs.columns:
-        shorter = shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return _without(spark, docs, changed.select(F.col("changed_id").alias("doc_id"))).union(shorter.select(*docs.columns))
+        new["n_chars"] = F.length(left["shorter"]).cast(docs.schema["n_chars"].dataType)
+    shorter = docs.join(left, docs["doc_id"] == left["changed_id"]).select(*(new.get(name, docs[name]).alias(name) for name in docs.columns))
+    return _without(spark, docs, changed.select(F.col("changed_id").alias("doc_id"))).union(shorter)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
