@@ -247,6 +247,13 @@ def test_main_text_after_elements_without_end_tag(before):
     assert main_text(page, trained_tree()).endswith(f"{text}\n{text}")
 
 
+@pytest.mark.parametrize("wrapper", ["class='layout has-sidebar'", "class='post no-comments'", "data-id='menu-3'", "class=shareholders", "title='class menu'"])
+def test_wrappers_that_only_mention_furniture_keep_the_article(wrapper):
+    text = prose(40, random.Random(9))
+    page = f"<body><div {wrapper}><p>{text}<p>{text}</div><ol class='replies'><li>{text}</ol><div class='alert'>{text}</div><div id=site-footer>{text}</div></body>"
+    assert main_text(page, trained_tree()) == f"{text}\n{text}"
+
+
 def test_furniture_ends_with_the_item_or_cell_that_follows():
     places = lambda page: [(block.text, block.place) for block in text_blocks(page)]
     assert places("<ul><li class=share>a<ul><li>b</ul>c<li>d</ul>e") == [("a", -1), ("b", -1), ("c", -1), ("d", 0), ("e", 0)]

@@ -83,7 +83,10 @@ LABELLED_BLOCKS = """
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|textarea|select|button|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/a-z][^>]*>", re.I | re.S)
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _FURNITURE = frozenset("nav footer aside form menu dialog".split())
-_NAMED = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])", re.I)
+_NAMES = re.compile(r"ads?|advert\w*|alert|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget", re.I)
+_ATTRIBUTE = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
+#: First parts of class names that tell what lies inside or beside an element, such as ``has-sidebar``.
+_ABOUT = frozenset("has hide no show with without".split())
 _HEADING = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements without content, which have no end tag.
 _VOID = frozenset("area base basefont bgsound br col embed frame hr img input keygen link meta param source track wbr".split())
@@ -105,6 +108,12 @@ _IMPLIED = {
 _PARAGRAPH = frozenset(["p"]), _SCOPE
 
 
+def _is_furniture(attributes: str) -> bool:
+    """Whether a class, id or role names page furniture, such as ``site-footer``."""
+    names = (re.split("[-_]+", name) for value in _ATTRIBUTE.findall(attributes) for name in value.strip("\"'").split())
+    return any(parts[0].lower() not in _ABOUT and any(map(_NAMES.fullmatch, parts)) for parts in names)
+
+
 @dataclass
 class Block:
     """Text between two block-level tags."""
@@ -183,7 +192,7 @@ def text_blocks(page: str) -> list[Block]:
         if name in _VOID:
             continue
         _, place, article = inside[-1]
-        if name in _FURNITURE or (name == "header" and not article) or (name not in ("html", "head", "body", "article", "main") and "=" in tag[4] and _NAMED.search(tag[4])):
+        if name in _FURNITURE or (name == "header" and not article) or (name not in ("html", "head", "body", "article", "main") and "=" in tag[4] and _is_furniture(tag[4])):
             place = -1
         elif name in ("article", "main"):
             place, article = place or 1, True
