@@ -81,6 +81,7 @@ CASES = {
     "ga3_shard_inventory": (quality.ga3_shard_inventory_job, quality.GA3_SHARD_INVENTORY_SQL),
     "ga4_duplicate_events": (quality.ga4_duplicate_events_job, quality.GA4_DUPLICATE_EVENTS_SQL),
     "ga4_intraday_overlap": (quality.ga4_intraday_overlap_job, quality.GA4_INTRADAY_OVERLAP_SQL),
+    "ga4_tracking_alarms": (quality.ga4_tracking_alarms_job, quality.GA4_TRACKING_ALARMS_SQL),
     "ga4_events_current": (quality.ga4_events_current_job, quality.GA4_EVENTS_CURRENT_SQL),
     "ga3_ga4_overlap_days": (quality.ga3_ga4_overlap_days_job, quality.GA3_GA4_OVERLAP_DAYS_SQL),
     "ga4_stream_event_counts": (live.ga4_stream_event_counts_job, live.GA4_STREAM_EVENT_COUNTS_SQL),
