@@ -107,6 +107,19 @@ def test_product_funnel_reads_only_actions_transaction_ids_and_products(sessions
     assert "pagePath" not in schema and "transactionRevenue" not in schema and "channelGrouping" not in schema
 
 
+@pytest.mark.parametrize(
+    "job, fields",
+    [
+        (ga3_analysis.ga3_product_funnel_job, "productSKU:string"),
+        (ga3_analysis.ga3_product_ctr_job, "productSKU:string"),
+        (ga3_analysis.ga3_list_position_ctr_job, "productListName:string,productListPosition:bigint"),
+    ],
+)
+def test_product_analyses_read_only_the_product_fields_they_use(spark, data_root, job, fields):
+    schema = plan(job(spark, f"{data_root}/sf0.001")).split("ReadSchema:")[1].split("\n")[0]
+    assert f"product:array<struct<{fields}>>" in schema
+
+
 def test_search_terms_join_reduced_sides_and_read_only_list_names(events):
     text = plan(journeys.ga4_search_terms(events))
     tree = [line.strip(" +-:") for line in text.split("\n\n")[0].split("\n")]

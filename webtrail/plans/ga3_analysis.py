@@ -21,12 +21,10 @@ from webtrail.plans.ga3_staging import (
     SQL_GA3_PLAIN,
     SQL_SESSION_KEY,
     GA3_TRANSACTIONS_ALL_DAYS_SQL,
-    ga3_list_interactions,
-    ga3_products,
     ga3_transactions_all_days,
     sql_products,
 )
-from webtrail.sources.exports import ga3_daily
+from webtrail.sources.exports import ga3_daily, ga3_daily_products
 
 
 def _ratio(num: str, den: str):
@@ -151,24 +149,24 @@ def ga3_transaction_conflicts(history: DataFrame) -> DataFrame:
 
 def ga3_list_position_ctr(sessions: DataFrame) -> DataFrame:
     """Impressions, clicks and CTR per product list and position over all daily shards."""
-    labelled = ga3_list_interactions(ga3_products(sessions, shards=is_plain_shard()))
-    counts = labelled.groupBy("productListName", "productListPosition").agg(
-        F.count("list_impression").alias("impressions"),
-        F.count("list_click").alias("clicks"),
+    rows = unnest_hit_products(sessions.where(is_plain_shard()), [], {"eventAction": "eventInfo.eventAction"})
+    place = [F.col(f"product.{name}").alias(name) for name in ("productListName", "productListPosition")]
+    counts = rows.groupBy(*place).agg(
+        F.count_if(F.col("eventAction") == PRODUCT_IMPRESSION).alias("impressions"),
+        F.count_if(F.col("eventAction") == PRODUCT_CLICK).alias("clicks"),
     )
     return counts.withColumn("ctr", _ratio("clicks", "impressions"))
 
 
 def ga3_product_ctr(sessions: DataFrame) -> DataFrame:
     """Impressions, clicks and clicking sessions per product SKU over all daily shards."""
-    products = ga3_products(sessions, shards=is_plain_shard())
+    session = session_key("visitId", "fullVisitorId").alias("session_id")
+    rows = unnest_hit_products(sessions.where(is_plain_shard()), [session], {"eventAction": "eventInfo.eventAction"})
     action = F.col("eventAction")
-    return products.groupBy("productSKU").agg(
+    return rows.groupBy(F.col("product.productSKU").alias("productSKU")).agg(
         F.count_if(action == PRODUCT_IMPRESSION).alias("impressions"),
         F.count_if(action == PRODUCT_CLICK).alias("clicks"),
-        F.count_distinct(F.when(action == PRODUCT_CLICK, F.col("session_id"))).alias(
-            "sessions_clicked"
-        ),
+        F.count_distinct(F.when(action == PRODUCT_CLICK, F.col("session_id"))).alias("sessions_clicked"),
     )
 
 
@@ -239,17 +237,17 @@ def ga3_transaction_conflicts_job(spark: SparkSession, export_dir: str) -> DataF
 
 def ga3_list_position_ctr_job(spark: SparkSession, export_dir: str) -> DataFrame:
     """CTR per product list and position."""
-    return ga3_list_position_ctr(ga3_daily(spark, export_dir))
+    return ga3_list_position_ctr(ga3_daily_products(spark, export_dir, ["productListName", "productListPosition"]))
 
 
 def ga3_product_funnel_job(spark: SparkSession, export_dir: str) -> DataFrame:
     """The shopping funnel of every product SKU over the whole GA3 history."""
-    return ga3_product_funnel(ga3_daily(spark, export_dir))
+    return ga3_product_funnel(ga3_daily_products(spark, export_dir, ["productSKU"]))
 
 
 def ga3_product_ctr_job(spark: SparkSession, export_dir: str) -> DataFrame:
     """Impressions and clicks per product SKU."""
-    return ga3_product_ctr(ga3_daily(spark, export_dir))
+    return ga3_product_ctr(ga3_daily_products(spark, export_dir, ["productSKU"]))
 
 
 # Reference SQL (DuckDB dialect).

@@ -12,12 +12,13 @@ Spark finds the ``table_suffix=...`` directories of one root folder at a time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from webtrail.sources.schemas import GA3_SESSIONS, GA4_EVENTS
+from webtrail.sources.schemas import GA3_HIT, GA3_PRODUCT, GA3_SESSIONS, GA4_EVENTS
 
 #: File names of the five export tables inside an export folder.
 GA4_DAILY = "ga4_events"
@@ -75,6 +76,18 @@ def ga3_daily(spark: SparkSession, export_dir: str) -> DataFrame:
     return read_ga3_sessions(spark, table_path(export_dir, GA3_DAILY))
 
 
+def ga3_daily_products(spark: SparkSession, export_dir: str, fields: Sequence[str]) -> DataFrame:
+    """The daily GA3 export with only the given ``fields`` of its products.
+
+    Spark can't tell which fields of a list inside a list are used, so it reads
+    them all unless the declared schema leaves some out.
+    """
+    products = T.ArrayType(T.StructType([GA3_PRODUCT[name] for name in fields]))
+    hits = T.ArrayType(T.StructType([T.StructField("product", products) if field.name == "product" else field for field in GA3_HIT]))
+    schema = T.StructType([T.StructField("hits", hits) if field.name == "hits" else field for field in GA3_SESSIONS])
+    return _read_all(spark, schema, (table_path(export_dir, GA3_DAILY),))
+
+
 def ga3_all(spark: SparkSession, export_dir: str) -> DataFrame:
     """Daily and intraday GA3 exports read as one export."""
     return read_ga3_sessions(
