@@ -35,6 +35,8 @@ def path_steps(sessions: DataFrame, purchases: DataFrame) -> DataFrame:
     known = sessions.where("source is not null").select("user_pseudo_id", step("first_timestamp", False, F.col("param_ga_session_id"), F.col("source")).alias("step")).union(
         purchases.where("user_pseudo_id is not null").select("user_pseudo_id", step("event_timestamp", True, none, none).alias("step"))
     ).withColumn("day", F.floor(F.col("step.at") / _DAY))
+    # Stored, as these few rows are read three times and take a pass over all events to find.
+    known = replace_table(known, f"{fresh_dir(known.sparkSession, 'paths')}/steps")
     by_day = Window.partitionBy("user_pseudo_id").orderBy("day")
     days = known.groupBy("user_pseudo_id", "day").agg(F.min("step").alias("first")).select(
         "user_pseudo_id", "day", F.lead("first").over(by_day).alias("later"), F.when(F.row_number().over(by_day) == 1, F.col("first")).alias("very_first")
