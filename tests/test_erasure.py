@@ -3,6 +3,7 @@
 import pytest
 
 from fixtures import ga4_event
+from test_plans import plan
 from webtrail.plans import erasure
 from webtrail.plans.loads import ingest_shards, read_shards
 from webtrail.sources.schemas import GA4_EVENTS
@@ -62,3 +63,19 @@ def test_a_stopped_erasure_is_completed(spark, target, monkeypatch, replaced):
     erasure.erase_clients(spark, target, clients(spark, "gone"))
     assert rows(spark, target) == left(spark)
     assert not erasure.resume_erasure(spark, target)
+
+
+def test_events_are_not_shuffled_for_a_short_list(spark, target):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(read_shards(spark, target).join(erasure.listed(clients(spark, "gone")), "user_pseudo_id", "left_anti"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_a_long_list_erases_the_same_rows(spark, target, monkeypatch):
+    monkeypatch.setattr(erasure, "SHORT_LIST", 0)
+    erasure.erase_clients(spark, target, clients(spark, "gone", "unknown"))
+    assert rows(spark, target) == left(spark)

@@ -22,6 +22,9 @@ OPT_OUT_EVENT = "newsletter_customer_optin"
 
 SHARD = "table_suffix"
 
+#: A list of up to this many clients is sent to every task, at some 130 bytes each.
+SHORT_LIST = 2_000_000
+
 
 def _log(spark: SparkSession, target: str, state: str, shards: list[str]) -> None:
     entry = spark.createDataFrame([(state, shards)], "state string, shards array<string>").withColumn("logged_at", F.current_timestamp())
@@ -49,6 +52,15 @@ def resume_erasure(spark: SparkSession, target: str) -> bool:
     return True
 
 
+def listed(clients: DataFrame) -> DataFrame:
+    """Each client once, ready to be joined to their events.
+
+    A short list goes to the events, so that events are never shuffled for it.
+    """
+    clients = clients.select("user_pseudo_id").where("user_pseudo_id is not null").distinct()
+    return F.broadcast(clients) if clients.count() <= SHORT_LIST else clients
+
+
 def erase_clients(spark: SparkSession, target: str, clients: DataFrame) -> list[str]:
     """Deletes all rows of the clients (``user_pseudo_id``) from the table; returns the rewritten shards.
 
@@ -57,7 +69,7 @@ def erase_clients(spark: SparkSession, target: str, clients: DataFrame) -> list[
     """
     resume_erasure(spark, target)
     events = read_shards(spark, target)
-    clients = clients.select("user_pseudo_id").where("user_pseudo_id is not null").distinct()
+    clients = listed(clients)
     shards = sorted(row[SHARD] for row in events.join(clients, "user_pseudo_id", "left_semi").select(SHARD).distinct().collect())
     if shards:
         remaining = events.where(F.col(SHARD).isin(shards)).join(clients, "user_pseudo_id", "left_anti").select(*GA4_EVENTS.names)
