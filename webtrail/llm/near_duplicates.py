@@ -13,7 +13,9 @@ terms are found like overlapping sets in an inverted index:
 Two bits for each of 512 hash ranges say whether a document has shingles there
 and what the smallest one is like.  Ranges that differ hold a shingle of only one
 document, so these bits rule out most pairs of different texts as soon as they
-meet, and never one of similar texts.
+meet, and never one of similar texts.  Within large families, where texts are much
+alike but few similar enough, the shingles that a text shares with no other one
+bound what it can have in common with any.
 
 Pairs above the match threshold are confirmed on their full shingle sets.
 """
@@ -30,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webtrail.llm.components import connected_components
-from webtrail.llm.textbytes import Substrings, blocks, byte_class, list_array, mixed, store, word_spans, workspace
+from webtrail.llm.textbytes import Substrings, blocks, byte_class, list_array, mixed, store, texts_of, word_spans, workspace
 
 #: Words are runs of anything but ASCII white space; letters A-Z count as a-z.
 _WORD = ~byte_class((0x20, 0x20), (0x09, 0x0D))
@@ -104,8 +106,9 @@ def sketches(docs: DataFrame, words: int, coordinates: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, "doc_id long, n_shingles long, key_a long, key_b long, signature array<int>, bits array<long>")
 
 
-def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """The full shingle set of each document as sorted 64-bit hashes."""
+def shingle_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """The full shingle set of each ``wanted`` document as sorted 64-bit hashes."""
+    docs = texts_of(docs, wanted).join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     def sets(batches):
         for batch in batches:
@@ -167,11 +170,20 @@ def central_pairs(postings: DataFrame, hubs: int) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def remaining_pairs(postings: DataFrame, signatures: DataFrame, parts: DataFrame, percent: int, hubs: int) -> DataFrame:
+def shared_counts(sets: DataFrame) -> DataFrame:
+    """(doc_id, n_shared): how many shingles of each document at least one other document of ``sets`` has too."""
+    each = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    alone = each.groupBy("shingle").agg(F.count("*").alias("times"), F.min("doc_id").alias("doc_id")).where("times = 1")
+    alone = alone.groupBy("doc_id").agg(F.count("*").alias("alone"))
+    return sets.select("doc_id", F.size("shingles").alias("n")).join(alone, "doc_id", "left").select("doc_id", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("n_shared"))
+
+
+def remaining_pairs(keep: Callable, docs: DataFrame, postings: DataFrame, signatures: DataFrame, parts: DataFrame, words: int, percent: int, hubs: int) -> DataFrame:
     """The plausible pairs (a, b) of different components that ``central_pairs`` leaves out in lists longer than ``hubs``.
 
     Most of a long list is one component by then.  Only the documents outside it
-    are compared, with the whole list, and lists without any are skipped.
+    are compared, with the whole list, and lists without any are skipped.  So are
+    documents with too many shingles that no other document left here has.
     """
     named = _named(postings, parts)
     largest = (
@@ -182,9 +194,14 @@ def remaining_pairs(postings: DataFrame, signatures: DataFrame, parts: DataFrame
         .where((F.col("length") > hubs) & (F.col("length") > F.col("largest.size")))
         .select("term", F.col("largest.part").alias("main"))
     )
-    apart = named.join(largest, "term").join(signatures.select("doc_id", "n_shingles", "bits"), "doc_id")
-    side = lambda rows, name: rows.select("term", F.col("doc_id").alias(name), F.col("part").alias(f"part_{name}"), *_summary(name))
-    pairs = side(apart.where("part <> main"), "a").join(side(apart, "b"), "term").where((F.col("part_a") != F.col("part_b")) & _plausible(percent))
+    apart = keep(named.join(largest, "term"), "apart")
+    shared = shared_counts(keep(shingle_sets(docs, apart.select("doc_id").distinct(), words), "shingles"))
+    able = signatures.select("doc_id", "n_shingles", "bits").join(shared, "doc_id").where(100 * F.col("n_shared") >= percent * F.col("n_shingles"))
+    apart = apart.join(keep(able, "able"), "doc_id")
+    side = lambda rows, name: rows.select("term", F.col("doc_id").alias(name), F.col("part").alias(f"part_{name}"), F.col("n_shared").alias(f"shared_{name}"), *_summary(name))
+    # Two documents have at most as much in common as the one that shares less.
+    enough = (100 + percent) * F.least("shared_a", "shared_b") >= percent * (F.col("size_a") + F.col("size_b"))
+    pairs = side(apart.where("part <> main"), "a").join(side(apart, "b"), "term").where((F.col("part_a") != F.col("part_b")) & enough & _plausible(percent))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -198,7 +215,7 @@ def matching(pairs: DataFrame, signatures: DataFrame, matches: int, percent: int
 def confirmed(keep: Callable, docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets have a Jaccard similarity of at least ``percent``."""
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = keep(shingle_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), words), "shingles")
+    sets = keep(shingle_sets(docs, wanted, words), "shingles")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"of_{name}"))
     common, both = F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b")
     return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * common >= percent * (both - common)).select("a", "b")
@@ -235,7 +252,7 @@ def near_duplicates(
         postings = keep(prefix_postings(signatures, coordinates, matches), "postings")
         linked = lambda pairs: confirmed(keep, docs, keep(matching(pairs, signatures, matches, percent), "pairs"), words, percent)
         parts = connected_components(spark, linked(central_pairs(postings, hubs)))
-        parts = connected_components(spark, linked(remaining_pairs(postings, signatures, parts, percent, hubs)).union(parts))
+        parts = connected_components(spark, linked(remaining_pairs(keep, docs, postings, signatures, parts, words, percent, hubs)).union(parts))
     member = member.join(parts, F.col("first") == F.col("node"), "left").select("doc_id", F.coalesce("component", "first").alias("component_id"))
     return (
         found.select("doc_id", "n_shingles")
