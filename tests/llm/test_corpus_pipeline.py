@@ -2,9 +2,12 @@
 
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from webtrail.llm.textbytes import BATCH_BYTES, store
 
 SCHEMA = "doc_id long, text string, lang string, n_chars int, spans string, gone int, changed_id long, dropped_id long, shorter string"
 
@@ -60,3 +63,14 @@ def test_empty_and_whole_runs(spark, corpus):
     table(spark, TEXTS).write.parquet(f"{corpus}/documents.parquet")
     packed = corpus_pipeline.run(spark, corpus)
     assert {row.doc_id for row in packed.collect()} == {1, 3, 4, 6, 7}
+
+
+def test_stored_tables_pass_long_texts_to_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["texts", "bytes"])
+
+    docs = spark.range(0, 400, 1, 1).select(F.repeat(F.lit("word "), 10_000).alias("text"))
+    found = store(spark, docs.mapInArrow(sizes, "texts long, bytes long"), "sizes").collect()
+    assert sum(row.texts for row in found) == 400
+    assert max(row.bytes for row in found) <= BATCH_BYTES + 100_000
