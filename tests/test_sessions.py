@@ -53,6 +53,12 @@ def test_late_events_update_stored_sessions(spark, scratch):
     assert stored(spark, daily) == stored(spark, once) == EXPECTED
 
 
+def test_events_are_shuffled_once_to_find_equal_rows_and_sessions(spark):
+    states = sessions.session_states(spark.createDataFrame(EVENTS, GA4_EVENTS))
+    assert states._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert {(row.user_pseudo_id, row.table_suffix): row.events for row in states.collect()}["u1", "20240110"] == 2
+
+
 def test_a_stopped_session_load_can_be_started_again(spark, scratch, monkeypatch):
     events, target = spark.createDataFrame(EVENTS, GA4_EVENTS), f"{scratch}/sessions"
     sessions.load_sessions(spark, events, target, dt.date(2024, 1, 12))

@@ -52,7 +52,11 @@ def session_day(session_id: Column) -> Column:
 
 
 def session_states(events: DataFrame) -> DataFrame:
-    """What each shard's events say about each session; rows equal in every column count once."""
+    """What each shard's events say about each session; rows equal in every column count once.
+
+    The events of a session are brought together first.  Both steps that follow need
+    no further shuffle then, and no task looks for equal rows in all that it reads.
+    """
     rows = events.select(
         "table_suffix",
         "user_pseudo_id",
@@ -67,6 +71,7 @@ def session_states(events: DataFrame) -> DataFrame:
     landing = F.struct((-F.col("event_timestamp")).alias("before"), "page")
     return (
         rows.where("user_pseudo_id is not null and param_ga_session_id is not null")
+        .repartition("table_suffix", *SESSION)
         .distinct()
         .groupBy("table_suffix", *SESSION)
         .agg(
