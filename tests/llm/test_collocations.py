@@ -57,6 +57,16 @@ def test_a_full_bit_table_changes_nothing(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == direct(docs, 4, 4, 2000)
 
 
+def test_suffixes_end_before_a_rare_triple(spark):
+    """"a b" and "b c" are frequent and "a b c" isn't, while "d e f g" is frequent as a whole."""
+    texts = spark.createDataFrame([("en", "a b. b c. " * 5 + "a b c. " + "d e f g. " * 6)], "lang string, text string")
+    known = collocations.bit_table(collocations.word_counts(texts).where("times >= 5"))
+    pairs = collocations.bit_table(collocations.frequent_pairs(texts, known, 5))
+    triples = collocations.bit_table(collocations.frequent_triples(texts, known, pairs, 5))
+    found = collocations.suffixes(texts, known, pairs, triples, 4)
+    assert sorted(map(tuple, found.collect())) == [("en", "a b", 6), ("en", "b c", 6), ("en", "d e f g", 6), ("en", "e f g", 6), ("en", "f g", 6)]
+
+
 def test_no_documents_give_no_phrases(spark):
     assert collocations.collocations(spark, spark.createDataFrame([], SCHEMA)).collect() == []
 

op11_multikey_collocations: leave out rare triples before phrases are moved

Symptom: Mining phrases shuffled about seven times the data for five times the text.
Evidence: With more text more pairs of words reach the least count, but most triples made of them stay rare. The rows of following words grew from 2.0 to 22.2 million between 0.10 and 0.51 GB, and all were shuffled and sorted as text.
Fix: Triples of frequent pairs are counted by their hashes first, and the words from a position on end before the first rare triple. Rows of only two words no longer go to the sort, which has nothing to find in them. This costs one more pass over the texts.
Effect: at 0.6 GB of input CPU 847 -> 745 s, shuffle 1.90 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.53 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 9888 -> 6463 s, shuffle 27.59 -> 18.76 GB, spill 19.47 -> 10.52 GB, read 24.76 -> 25.54 GB, longest task 84 -> 43 s, peak JVM execution memory of a task 882 -> 705 MB; with hot keys, at 0.6 GB of input CPU 344 -> 302 s, shuffle 0.44 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.77 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -3,23 +3,24 @@
 Phrases are counted by sorting suffix pointers, which are word positions seen as
 the words that follow:
 
-1. Words, then pairs of words, are counted first.  A phrase can't be frequent if a
-   pair in it isn't, so a suffix ends before its first rare pair, and most
-   positions drop out without being moved.
+1. Words, then pairs and triples of words, are counted first.  A phrase can't be
+   frequent if a pair or triple in it isn't, so a suffix ends before its first rare
+   one, and most positions drop out without being moved.  The more text there is, the
+   more pairs are frequent, but most triples made of them stay rare.
 2. The remaining suffixes are routed by their three leading words, so everything
    that starts alike meets in one task and no common word or pair fills one alone.
 3. There, multikey three-way quicksort splits them word by word down to the longest
    phrase.  The size of an equal part is the count of its phrase, and parts that
    are too small are abandoned unsorted.
 
-Rare words and pairs are recognised by bit tables of a fixed size.  A table lets a
+Rare words, pairs and triples are recognised by bit tables of a fixed size.  A table lets a
 few of them through, which costs a little work and changes no count.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -58,6 +59,15 @@ class _Words:
         at = np.flatnonzero(self.joined[:-1] & known[:-1] & known[1:])
         return at, mixed(self.hashes[at] * np.uint64(0x9FB21C651E98DF25) + self.hashes[at + 1])
 
+    def triples(self, frequent: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of triples made of two frequent pairs, and the triples' hashes."""
+        at, hashes = self.pairs(frequent)
+        known = _in_table(pairs, hashes)
+        at, hashes = at[known], hashes[known]
+        next_too = np.flatnonzero(at[1:] == at[:-1] + 1)
+        at = at[next_too]
+        return at, mixed(hashes[next_too] * np.uint64(0x9FB21C651E98DF25) + self.hashes[at + 2])
+
     def texts(self, first: np.ndarray, last: np.ndarray) -> pa.Array:
         """The words from ``first`` to ``last``, joined by single spaces."""
         raw = self.data.tobytes()
@@ -105,30 +115,43 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "lang string, phrase string, times long, hash long").groupBy("lang", "phrase").agg(F.sum("times").alias("times"), F.min("hash").alias("hash"))
 
 
-def frequent_pairs(texts: DataFrame, frequent_words: np.ndarray, least: int) -> DataFrame:
-    """The ``hash`` of every pair of words that occurs at least ``least`` times."""
-    known = texts.sparkSession.sparkContext.broadcast(frequent_words)
+def _frequent(texts: DataFrame, hashes_of: Callable[[_Words], np.ndarray], least: int) -> DataFrame:
+    """Each ``hash`` that ``hashes_of`` gives at least ``least`` times over all texts."""
 
     def count(batches):
         for words in _words(batches):
-            hashes, times = np.unique(words.pairs(known.value)[1], return_counts=True)
+            hashes, times = np.unique(hashes_of(words), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(times)], ["hash", "times"])
 
     return texts.mapInArrow(count, "hash long, times long").groupBy("hash").agg(F.sum("times").alias("times")).where(F.col("times") >= least).select("hash")
 
 
-def suffixes(texts: DataFrame, frequent_words: np.ndarray, pairs: np.ndarray, longest: int) -> DataFrame:
-    """(lang, phrase, times): the words from each position on, up to the first rare pair; equal ones are one row."""
+def frequent_pairs(texts: DataFrame, frequent_words: np.ndarray, least: int) -> DataFrame:
+    """The ``hash`` of every pair of words that occurs at least ``least`` times."""
+    known = texts.sparkSession.sparkContext.broadcast(frequent_words)
+    return _frequent(texts, lambda words: words.pairs(known.value)[1], least)
+
+
+def frequent_triples(texts: DataFrame, frequent_words: np.ndarray, pairs: np.ndarray, least: int) -> DataFrame:
+    """The ``hash`` of every triple of words that occurs at least ``least`` times."""
     known = texts.sparkSession.sparkContext.broadcast((frequent_words, pairs))
+    return _frequent(texts, lambda words: words.triples(*known.value)[1], least)
+
+
+def suffixes(texts: DataFrame, frequent_words: np.ndarray, pairs: np.ndarray, triples: np.ndarray, longest: int) -> DataFrame:
+    """(lang, phrase, times): the words from each position on, up to the first rare pair or triple; equal ones are one row."""
+    known = texts.sparkSession.sparkContext.broadcast((frequent_words, pairs, triples))
 
     def cut(batches):
         for words in _words(batches):
-            at, hashes = words.pairs(known.value[0])
+            frequent, pairs, triples = known.value
+            at, hashes = words.pairs(frequent)
+            first = at[_in_table(pairs, hashes)]
+            at, hashes = words.triples(frequent, pairs)
             follows = np.zeros(len(words.starts) + longest, bool)
-            follows[at[_in_table(known.value[1], hashes)]] = True
-            first = np.flatnonzero(follows)
+            follows[at[_in_table(triples, hashes)]] = True
             last, key, going = first + 1, words.hashes[first] * np.uint64(3) + words.hashes[first + 1], np.ones(len(first), bool)
-            for ahead in range(1, longest - 1):
+            for ahead in range(longest - 2):
                 going &= follows[first + ahead]
                 last[going] += 1
                 key[going] = mixed(key[going]) + words.hashes[last[going]]
@@ -185,7 +208,7 @@ def phrase_counts(found: DataFrame, least: int, longest: int) -> DataFrame:
     pairs = found.select("lang", F.substring_index("phrase", " ", 2).alias("phrase"), "times").groupBy("lang", "phrase").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
     if longest == 2:
         return pairs
-    routed = found.withColumn("bucket", F.pmod(F.xxhash64("lang", leading), F.lit(buckets)))
+    routed = found.where(F.size(F.split("phrase", " ")) > 2).withColumn("bucket", F.pmod(F.xxhash64("lang", leading), F.lit(buckets)))
     return pairs.union(routed.groupBy("bucket").applyInArrow(count, "lang string, phrase string, times long"))
 
 
@@ -222,7 +245,8 @@ def collocations(spark: SparkSession, docs: DataFrame, least: int = 30, longest:
     frequent = words.where(F.col("times") >= least)
     known = bit_table(frequent)
     pairs = bit_table(frequent_pairs(texts, known, least))
-    found = store(spark, suffixes(texts, known, pairs, longest), "suffixes")
+    triples = bit_table(frequent_triples(texts, known, pairs, least))
+    found = store(spark, suffixes(texts, known, pairs, triples, longest), "suffixes")
     phrases = store(spark, phrase_counts(found, least, longest), "phrases").withColumn("words", F.split("phrase", " "))
     inner = f"explode(flatten(transform(sequence(2, size(words) - 1), s -> transform(sequence(1, size(words) - s + 1), i -> {_parts('i', 'i + s - 1')})))) as phrase"
     longer = phrases.where("size(words) > 2").selectExpr("lang", "times", inner).groupBy("lang", "phrase").agg(F.max("times").alias("within"))
