@@ -206,6 +206,29 @@ def test_redelivered_shard_replaces_its_rows_whole(spark, scratch):
     assert sum(got.values()) == 3
 
 
+def test_each_load_reads_its_sessions_once(spark, scratch):
+    # Made-up shards of five days.
+    sessions = spark.createDataFrame([_dated(f"202401{d}", d, f"202401{d}") for d in range(10, 15)], ga3_golden(spark).schema)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    counted = sessions.mapInArrow(count, sessions.schema)
+    for runs, day in enumerate((13, 14, 15), 1):
+        load_products(spark, counted, f"{scratch}/once", dt.date(2024, 1, day))
+        assert read.value == 5 * runs
+    assert sorted(row["page"] for row in read_products(spark, f"{scratch}/once").collect()) == [f"/s{d}" for d in range(10, 15)]
+
+
+@pytest.mark.parametrize("likely", [None, dt.date(2024, 1, 9), dt.date(2024, 1, 11), dt.date(2024, 1, 13)])
+def test_the_latest_loaded_day_is_found_wherever_the_search_begins(spark, likely):
+    stored = spark.sql("select explode(array(date'2024-01-10', date'2024-01-11', date'2024-01-14')) as shard_date")
+    assert loads.latest_loaded_day(stored, dt.date(2024, 1, 14), likely=likely) == dt.date(2024, 1, 11)
+
+
 @pytest.mark.parametrize("first_runs", [0, 1])
 @pytest.mark.parametrize("next_day", [0, 1])
 def test_a_stopped_load_is_completed_by_the_next_run(spark, scratch, monkeypatch, first_runs, next_day):

ga3_products_daily_runs: compute each day's products once, and read only new shards

Symptom: Every daily load unnested its sessions twice and read the whole product table to find where to begin.
Evidence: 47 loads that store 208,725 rows read 8,304,120. Each scanned the sessions three times: for the delivered shards, for the partitions with products and for the write.
Fix: The write reports which partitions it has rows for. Delivered shards are only looked up if a stored partition got none. The newest loaded shard is searched from the start of the last finished load on, and in older shards only if nothing is found there.
Effect: at 1 GB of input CPU 968 -> 648 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 2.59 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 67 -> 34 MB; at 6 GB of input CPU 2912 -> 1977 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.45 -> 15.35 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 67 -> 34 MB; with hot keys, at 1 GB of input CPU 921 -> 638 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 2.57 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 67 -> 34 MB.

@@ -26,7 +26,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,19 +91,23 @@ class ProductLoad:
     resumed: bool
 
 
-def latest_loaded_day(stored: DataFrame | None, as_of: date, days: int = 60, before: date | None = None) -> date | None:
+def latest_loaded_day(
+    stored: DataFrame | None, as_of: date, days: int = 60, before: date | None = None, likely: date | None = None
+) -> date | None:
     """The newest loaded source shard within the load window: where the next batch starts.
 
     A session dated after its shard must not move the start past shards never
     loaded, so shards count and session dates don't.  ``before`` leaves out shards
     that only a stopped run has stored.  Without a shard in the window the next
     load is a full one, which reads the same shards as an older start would.
+    Shards before ``likely`` are only read if no later one is found.
     """
     if stored is None or SHARD_COLUMN not in stored.columns:
         return None
     shard = F.col(SHARD_COLUMN)
     recent = (shard > F.lit(as_of - timedelta(days=days))) & (shard < F.lit(before or as_of))
-    return stored.where(recent).agg(F.max(SHARD_COLUMN)).first()[0]
+    newest = lambda shards: stored.where(shards).agg(F.max(SHARD_COLUMN)).first()[0]
+    return (likely and newest(recent & (shard >= F.lit(likely)))) or newest(recent)
 
 
 def plan_product_load(
@@ -121,12 +125,13 @@ def plan_product_load(
     if stored is None or stored.isEmpty():
         return ProductLoad(as_of, "full", first_day, False)
     entries = journal_entries(spark, target)
-    finished = [e["as_of"] for e in entries if e["state"] == "finished"]
+    finished = {e["as_of"]: e["batch_from"] for e in entries if e["state"] == "finished"}
     same = [e for e in entries if e["as_of"] == as_of]
     if same:
         load = ProductLoad(as_of, same[-1]["mode"], same[-1]["batch_from"], True)
     else:
-        latest = latest_loaded_day(stored, as_of, days, max(finished, default=None))
+        before = max(finished, default=None)
+        latest = latest_loaded_day(stored, as_of, days, before, finished.get(before))
         load = ProductLoad(as_of, "incremental" if latest else "full", latest or first_day, False)
     last = max((i for i, e in enumerate(entries) if e["state"] == "finished"), default=-1)
     stopped = [e["batch_from"] for e in entries[last + 1 :]]
@@ -148,12 +153,19 @@ def replace_product_partitions(batch: DataFrame, target: str) -> None:
     overwrite_partitions(batch, target, PRODUCT_PARTITIONS)
 
 
-def outdated_partitions(stored: DataFrame, sessions: DataFrame, batch: DataFrame, load: ProductLoad) -> list:
-    """Stored (date, shard_date) partitions of the batch's shards that have no rows in the batch any more."""
+def held_partitions(stored: DataFrame, load: ProductLoad) -> set[Row]:
+    """The stored (date, shard_date) partitions of shards that a planned load may read."""
+    return set(stored.where(F.col(SHARD_COLUMN) >= F.lit(load.batch_from)).select(*PRODUCT_PARTITIONS).distinct().collect())
+
+
+def outdated_partitions(held: set[Row], written: set[Row], sessions: DataFrame, load: ProductLoad) -> list[Row]:
+    """The partitions held before a load whose shards were delivered again without rows for them."""
+    missing = held - written
+    if not missing:
+        return []
     delivered = sessions.where(batch_shards(load)).select(parse_ymd("table_suffix").alias(SHARD_COLUMN)).distinct()
-    held = stored.where(F.col(SHARD_COLUMN) >= F.lit(load.batch_from)).select(*PRODUCT_PARTITIONS).distinct()
-    kept = batch.select(*PRODUCT_PARTITIONS).distinct()
-    return held.join(delivered, SHARD_COLUMN, "left_semi").join(kept, PRODUCT_PARTITIONS, "left_anti").select(*PRODUCT_PARTITIONS).collect()
+    shards = {row[SHARD_COLUMN] for row in delivered.collect()}
+    return [partition for partition in missing if partition[SHARD_COLUMN] in shards]
 
 
 def load_products(
@@ -173,16 +185,18 @@ def load_products(
     stored = stored_table(spark, target)
     load = plan_product_load(spark, target, as_of, stored, days)
     batch = product_batch(sessions, load)
-    outdated = []
+    held = set()
     if stored is not None:
         check_schema(batch, stored.schema)
         if SHARD_COLUMN in stored.columns:
-            outdated = outdated_partitions(stored, sessions, batch, load)
+            held = held_partitions(stored, load)
     if load.mode == "full":
         # No finished run says where a load after a stop has to begin.
         log_load(spark, target, as_of, load.mode, load.batch_from, "started")
-    replace_product_partitions(batch, target)
-    for partition in outdated:
+    # The write itself tells which partitions have rows, so the batch is computed once.
+    written = Observation()
+    replace_product_partitions(batch.observe(written, F.collect_set(F.struct(*PRODUCT_PARTITIONS)).alias("partitions")), target)
+    for partition in outdated_partitions(held, set(written.get["partitions"]), sessions, load):
         empty_partition(batch, target, **partition.asDict())
     log_load(spark, target, as_of, load.mode, load.batch_from, "finished")
     return load
